@@ -66,15 +66,15 @@ def category_codes(codes: DataFrame) -> DataFrame:
                  .groupBy("mcc").agg(F.min("description").alias("description")))
 
 
-def master_view(txns: DataFrame, holders: DataFrame, cards: DataFrame,
-                codes: DataFrame, flags: DataFrame,
-                label_position: str | None = None) -> DataFrame:
-    """The denormalised modelling view (one row per distinct transaction)."""
-    t = distinct_transactions(txns.select(
-        "transaction_id", "transaction_date", "client_id", "card_id", "merchant_id",
-        "merchant_city", "merchant_state", "amount", "use_chip", "mcc"))
-    labels = labels_by_transaction(flags, label_position).select(
-        "transaction_id", F.col("label").alias("is_fraud"))
+def enrich(t: DataFrame, holders: DataFrame, cards: DataFrame, codes: DataFrame,
+           labels: DataFrame | None = None) -> DataFrame:
+    """Left-join distinct transactions to labels, holders, cards and codes.
+
+    Works on batch and streaming transactions alike (lookups are static).
+    Right sides are made unique on their keys, so rows never multiply.
+    AQE broadcasts holders and cards when they are measured small and
+    sort-merges them otherwise; the code list is always broadcast.
+    """
     h = holders.select(
         "client_id", "current_age", "gender",
         parse_money("yearly_income").alias("yearly_income"),
@@ -84,8 +84,11 @@ def master_view(txns: DataFrame, holders: DataFrame, cards: DataFrame,
         "card_id", "card_brand", "card_type",
         parse_money("credit_limit").alias("credit_limit")).dropDuplicates(["card_id"])
     m = F.broadcast(category_codes(codes).withColumnRenamed("description", "mcc_description"))
-    joined = (t.join(labels, "transaction_id", "left")
-               .join(h, "client_id", "left")
+    if labels is None:
+        t = t.withColumn("is_fraud", F.lit(None).cast("int"))
+    else:
+        t = t.join(labels, "transaction_id", "left")
+    joined = (t.join(h, "client_id", "left")
                .join(c, "card_id", "left")
                .join(m, "mcc", "left"))
     return joined.select(
@@ -93,4 +96,16 @@ def master_view(txns: DataFrame, holders: DataFrame, cards: DataFrame,
         "merchant_city", "merchant_state", parse_money("amount").alias("amount"),
         "use_chip", "current_age", "gender", "yearly_income", "total_debt",
         "credit_score", "card_brand", "card_type", "credit_limit",
-        "mcc_description", "is_fraud")
+        "mcc_description", F.col("is_fraud").cast("int").alias("is_fraud"))
+
+
+def master_view(txns: DataFrame, holders: DataFrame, cards: DataFrame,
+                codes: DataFrame, flags: DataFrame,
+                label_position: str | None = None) -> DataFrame:
+    """The denormalised modelling view (one row per distinct transaction)."""
+    t = distinct_transactions(txns.select(
+        "transaction_id", "transaction_date", "client_id", "card_id", "merchant_id",
+        "merchant_city", "merchant_state", "amount", "use_chip", "mcc"))
+    labels = labels_by_transaction(flags, label_position).select(
+        "transaction_id", F.col("label").alias("is_fraud"))
+    return enrich(t, holders, cards, codes, labels)
