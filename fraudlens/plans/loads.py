@@ -199,3 +199,26 @@ SELECT CAST(transaction_date AS DATE) AS day,
        count(*) FILTER (WHERE loaded_at >= CAST(CAST(transaction_date AS DATE) + INTERVAL 8 DAY AS TIMESTAMP)) AS n_late
 FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1
 """
+
+
+def load_label_document(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Replace the labels table from JSON documents {"target": {key: label}}.
+
+    Keys and labels keep their text; a repeated key keeps its last label.  The
+    documents are checked first, so a document without ``target`` fails the
+    load before anything is written.
+    """
+    from fraudlens.sources.files import json_has_member, read_json_map
+
+    if not json_has_member(spark, path, "target"):
+        raise ValueError(f"a JSON document under {path} has no member 'target'")
+    replace_table(read_json_map(spark, path, "transaction_id", "is_fraud", root="target"), target)
+    return read_table(spark, target)
+
+
+def load_code_document(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Replace the merchant-code table from flat JSON objects {code: description}."""
+    from fraudlens.sources.files import read_json_map
+
+    replace_table(read_json_map(spark, path, "mcc", "description"), target)
+    return read_table(spark, target)
