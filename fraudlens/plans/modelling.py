@@ -25,7 +25,7 @@ from fraudlens.operators.features import (CATEGORICAL_COLUMNS, NUMERIC_FEATURES,
                                           vocabulary_table)
 from fraudlens.operators.sampling import sample_n, stratified_split
 from fraudlens.plans import inputs
-from fraudlens.plans.views import IDENTIFIER_COLUMNS, NUMERIC_COLUMNS
+from fraudlens.plans.views import FILL_ZERO_SQL, IDENTIFIER_COLUMNS, NUMERIC_COLUMNS
 from fraudlens.session import input_signature, shared_root
 
 log = logging.getLogger("fraudlens")
@@ -270,3 +270,73 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("top_importance").alias("section"), F.col("feature").alias("item"),
         F.col("importance").alias("value"))
     return shape.unionByName(corr).unionByName(cm).unionByName(rep).unionByName(imp)
+
+
+# ---- reference SQL ------------------------------------------------------------
+
+_FILLED = FILL_ZERO_SQL
+
+_LEVELS = " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {i} AS col_idx, CAST({c} AS VARCHAR) AS level FROM f"
+    for i, c in enumerate(CATEGORICAL_COLUMNS))
+
+_VOCAB = f"""
+SELECT column_name, col_idx, level, CAST(row_number() OVER (
+         PARTITION BY column_name ORDER BY level <> '0', level) - 1 AS INTEGER) AS position
+FROM ({_LEVELS}) WHERE level IS NOT NULL
+"""
+
+ONE_HOT_VOCABULARY_SQL = f"""
+WITH f AS ({_FILLED}), v AS ({_VOCAB})
+SELECT column_name, level, position, position > 0 AS kept FROM v
+"""
+
+_VALUE_OF = "CASE v.column_name " + " ".join(
+    f"WHEN '{c}' THEN f.{c}" for c in CATEGORICAL_COLUMNS) + " END"
+
+ONE_HOT_DROP_FIRST_SQL = f"""
+WITH f AS ({_FILLED}), v AS ({_VOCAB})
+SELECT f.transaction_id, v.column_name, v.column_name || '_' || v.level AS feature
+FROM f JOIN v ON v.position > 0 AND {_VALUE_OF} = v.level
+"""
+
+FEATURE_MATRIX_SQL = f"""
+WITH f AS ({_FILLED}), v AS ({_VOCAB}),
+x AS (SELECT f.transaction_id,
+             list(CASE WHEN {_VALUE_OF} = v.level THEN 1.0 ELSE 0.0 END
+                  ORDER BY v.col_idx, v.position) AS ind
+      FROM f, (SELECT * FROM v WHERE position > 0) v GROUP BY f.transaction_id)
+SELECT f.transaction_id, CAST(f.is_fraud AS INTEGER) AS label,
+       CAST([f.amount, f.current_age, f.yearly_income, f.total_debt, f.credit_score,
+             f.credit_limit] AS DOUBLE[]) || coalesce(x.ind, CAST([] AS DOUBLE[])) AS features
+FROM f LEFT JOIN x USING (transaction_id)
+"""
+
+DATASET_SHAPE_SQL = f"""
+WITH f AS ({_FILLED}), v AS ({_VOCAB})
+SELECT 'extracted' AS stage, count(*) AS n_rows, 19 AS n_cols FROM f
+UNION ALL
+SELECT 'encoded', count(*), CAST(7 + (SELECT count(*) FROM v WHERE position > 0) AS INTEGER) FROM f
+"""
+
+# Exact class quotas of the 70/15/15 split: floor shares, leftovers to the
+# largest remainders (ties to the smaller label), at each of the two stages.
+SPLIT_CLASS_COUNTS_SQL = f"""
+WITH c AS (SELECT is_fraud AS k, count(*) AS n FROM ({_FILLED}) GROUP BY 1),
+t AS (SELECT sum(n) AS total, (3 * sum(n) + 9) // 10 AS hold FROM c),
+t2 AS (SELECT total, hold, (hold + 1) // 2 AS test FROM t),
+s1 AS (SELECT k, n, (total - hold) * n // total AS base,
+              (total - hold) * n % total AS rem, total - hold AS keep FROM c, t2),
+r1 AS (SELECT k, n, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, k)
+                                  <= keep - sum(base) OVER () THEN 1 ELSE 0 END AS train FROM s1),
+s2 AS (SELECT k, n - train AS h, train, (hold - test) * (n - train) // hold AS base,
+              (hold - test) * (n - train) % hold AS rem, hold - test AS keep FROM r1, t2),
+r2 AS (SELECT k, train, h, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, k)
+                                      <= keep - sum(base) OVER () THEN 1 ELSE 0 END AS val FROM s2),
+g AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) s(split),
+                    (VALUES (0), (1)) l(is_fraud))
+SELECT g.split, g.is_fraud,
+       CAST(coalesce(CASE g.split WHEN 'train' THEN r2.train WHEN 'validation' THEN r2.val
+                     ELSE r2.h - r2.val END, 0) AS BIGINT) AS n
+FROM g LEFT JOIN r2 ON r2.k = g.is_fraud
+"""
