@@ -52,20 +52,46 @@ def _ranked(points: DataFrame, q: Column, key: str, buckets: int = 256) -> DataF
                   .drop("bkt", "off"))
 
 
+# Broadcast the class's feature table for the neighbour join when it is
+# at most this large (rows * (features + 3) * 8 bytes); shuffle it otherwise.
+BROADCAST_BYTES = 64 << 20
+
+
 def _window_candidates(ranked: DataFrame, rows: DataFrame, width: int, total: int,
-                       key: str) -> DataFrame:
-    """For each row of ``rows`` (rank, q, features) the rows within ``width``
-    ranks, plus the q values just outside the window."""
+                       key: str, n_feat: int) -> DataFrame:
+    """Pairs (r, cr) of each row of ``rows`` with the rows within ``width``
+    ranks (plus the two just outside), with both feature arrays and q."""
     probes = rows.select(
         F.col("rank").alias("r"), F.col("q").alias("qx"), F.col("features").alias("fx"),
-        F.col(key).alias("kx"),
         F.explode(F.sequence(F.greatest(F.col("rank") - width - 1, F.lit(0)),
                              F.least(F.col("rank") + width + 1, F.lit(total - 1)))).alias("cr"))
     other = ranked.select(F.col("rank").alias("cr"), F.col("q").alias("qz"),
                           F.col("features").alias("fz"), F.col(key).alias("kz"))
+    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
+        other = F.broadcast(other)
     return probes.where(F.col("cr") != F.col("r")).join(other, "cr")
 
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """Per row r: the k closest (squared distance, key) among its pairs."""
+    scored = pairs.select("r", _sq_dist(F.col("fx"), F.col("fz")).alias("d"), "kz")
+    return scored.groupBy("r").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
+
+
+def _attach_features(nn: DataFrame, ranked: DataFrame, key: str, total: int,
+                     n_feat: int) -> DataFrame:
+    """(key, features, neighbours) from rank-level neighbour keys."""
+    feats = ranked.select(F.col(key).alias("kz"), F.col("features").alias("fz"))
+    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
+        feats = F.broadcast(feats)
+    long = nn.select("r", F.posexplode("nn").alias("j", "e")).select("r", "j", F.col("e.kz").alias("kz"))
+    grouped = (long.join(feats, "kz").groupBy("r")
+                   .agg(F.sort_array(F.collect_list(F.struct("j", "fz"))).alias("l")))
+    own = ranked.select(F.col("rank").alias("r"), key, "features")
+    return own.join(grouped, "r").select(key, "features", F.col("l.fz").alias("neighbours"))
+
+
 def _principal_axis(points: DataFrame) -> list[float]:
     """Unit direction of largest spread (first principal component)."""
     from pyspark.ml.feature import PCA
@@ -87,47 +113,46 @@ def exact_neighbours(points: DataFrame, key: str, k: int = 5, start_width: int =
     ``points`` has ``key`` and ``features`` (array<double>).  Rows are sorted
     along the first principal component; exact, because rows are certified
     against that lower bound and uncertain ones widen their window until
-    certain (at worst the window spans the class).
+    certain (at worst the window spans the class, which makes the search
+    quadratic: use the approximate search for large classes).
     """
     points = points.persist()
     total = points.count()
     if total <= k:
         raise ValueError(f"need more than {k} minority rows, found {total}")
+    n_feat = len(points.first()["features"])
     axis = _principal_axis(points)
     ranked = _ranked(points, _dot(axis), key).persist()
     pending = ranked
     width = start_width
     done: list[DataFrame] = []
     while True:
-        cand = _window_candidates(ranked, pending, width, total, key)
-        inner = cand.where(F.abs(F.col("cr") - F.col("r")) <= width)
-        best = (inner.withColumn("d", _sq_dist(F.col("fx"), F.col("fz")))
-                     .groupBy("r", "kx", "fx")
-                     .agg(F.slice(F.sort_array(F.collect_list(F.struct("d", "kz", "fz"))), 1, k).alias("nn")))
+        cand = _window_candidates(ranked, pending, width, total, key, n_feat)
+        best = _nearest(cand.where(F.abs(F.col("cr") - F.col("r")) <= width), k)
         edges = (cand.where(F.abs(F.col("cr") - F.col("r")) == width + 1)
                      .groupBy("r").agg(F.min(F.abs(F.col("qz") - F.col("qx"))).alias("gap")))
+        final = width >= total
         checked = (best.join(edges, "r", "left")
                        .withColumn("dk", F.element_at("nn", -1)["d"])
-                       .withColumn("sure", (F.size("nn") >= k) & (
-                           F.col("gap").isNull() | (F.col("gap") * F.col("gap") > F.col("dk"))))
+                       .withColumn("sure", F.lit(final) | (
+                           (F.size("nn") >= k)
+                           & (F.col("gap").isNull() | (F.col("gap") * F.col("gap") > F.col("dk")))))
+                       .select("r", "nn", "sure")
                        .persist())
-        final = width >= total
-        done.append(checked.where(F.lit(final) | F.col("sure")).select(
-            F.col("kx").alias(key), F.col("fx").alias("features"),
-            F.col("nn.fz").alias("neighbours")))
-        unsure = checked.where(~F.col("sure")).select("r")
+        done.append(checked.where("sure").select("r", "nn"))
+        unsure = checked.where(~F.col("sure")).select(F.col("r").alias("rank"))
         if final or unsure.isEmpty():
             break
-        pending = ranked.join(unsure.withColumnRenamed("r", "rank"), "rank", "left_semi")
+        pending = ranked.join(unsure, "rank", "left_semi")
         width *= 2
-    out = done[0]
+    nn = done[0]
     for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+        nn = nn.unionByName(d)
+    return _attach_features(nn, ranked, key, total, n_feat)
 
 
-def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections: int = 4,
-                           width: int = 16, seed: int = 42) -> DataFrame:
+def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections: int = 8,
+                           width: int = 24, seed: int = 42) -> DataFrame:
     """Approximate k nearest neighbours from several random-projection orders.
 
     Each projection sorts the rows along a random direction; candidates are
@@ -149,16 +174,17 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
         q = F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(x) for x in w]),
                                    lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
         ranked = _ranked(points, q, key)
-        cand = (_window_candidates(ranked, ranked, width, total, key)
+        own = ranked.select(F.col("rank").alias("r"), F.col(key).alias("kx"))
+        cand = (_window_candidates(ranked, ranked, width, total, key, n_feat)
                 .where(F.abs(F.col("cr") - F.col("r")) <= width)
-                .select("kx", "fx", "kz", "fz"))
+                .join(own, "r")
+                .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz")).alias("d")))
         found = cand if found is None else found.unionByName(cand)
-    best = (found.dropDuplicates(["kx", "kz"])
-                 .withColumn("d", _sq_dist(F.col("fx"), F.col("fz")))
-                 .groupBy("kx", "fx")
-                 .agg(F.slice(F.sort_array(F.collect_list(F.struct("d", "kz", "fz"))), 1, k).alias("nn")))
-    return best.select(F.col("kx").alias(key), F.col("fx").alias("features"),
-                       F.col("nn.fz").alias("neighbours"))
+    nn = (found.dropDuplicates(["kx", "kz"])
+               .groupBy("kx")
+               .agg(F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn")))
+    by_key = points.select(key, "features").withColumn("rank", F.col(key))
+    return _attach_features(nn.withColumnRenamed("kx", "r"), by_key, key, total, n_feat)
 
 
 def whole_number_mask(df: DataFrame, n_feat: int) -> list[bool]:

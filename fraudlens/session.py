@@ -54,14 +54,13 @@ def shared_root(spark: SparkSession) -> str:
     """The folder shared by all executors for checkpoints and work tables.
 
     It is ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    folder beside the SQL warehouse, which is then also registered as the
-    checkpoint directory so ``DataFrame.checkpoint`` works.
+    folder beside the SQL warehouse.  The folder is also registered as the
+    checkpoint directory when none is set, so ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fraudlens_work"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
@@ -81,14 +80,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def input_signature(folder: str, names: list[str]) -> str:
     """A short fingerprint of input files (names, sizes, modification times)."""
     import hashlib

@@ -67,19 +67,23 @@ def read_json_map(spark: SparkSession, path: str, key: str, value: str,
     a document its last value wins.  A document without ``root`` fails the
     job.
     """
-    docs = spark.read.text(path, wholetext=True)
+    docs = spark.read.text(path, wholetext=True).withColumn("_doc", F.col("_metadata.file_path"))
     if root is None:
         entries = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
-        parsed = docs.select(entries.alias("m"))
+        parsed = docs.select("_doc", entries.alias("m"))
         checked = parsed.withColumn("m", F.when(F.col("m").isNotNull(), F.col("m")).otherwise(
             F.raise_error(F.lit("JSON document is not an object of key/value pairs"))))
     else:
         schema = T.StructType([T.StructField(root, T.MapType(T.StringType(), T.StringType()))])
-        parsed = docs.select(F.from_json("value", schema).alias("d"))
-        checked = parsed.select(F.when(F.col(f"d.`{root}`").isNotNull(), F.col(f"d.`{root}`"))
+        parsed = docs.select("_doc", F.from_json("value", schema).alias("d"))
+        checked = parsed.select("_doc", F.when(F.col(f"d.`{root}`").isNotNull(), F.col(f"d.`{root}`"))
                                  .otherwise(F.raise_error(F.lit(f"JSON document has no member {root}")))
                                  .alias("m"))
-    rows = checked.select(F.explode("m").alias(key, value))
+    entries = checked.select("_doc", F.posexplode("m").alias("_pos", key, value))
+    # a repeated key keeps its last value; grouping also spreads the entries
+    # of one large document over the cluster
+    last = F.max_by(F.col(value), F.struct("_doc", "_pos"))
+    rows = entries.groupBy(key).agg(last.alias(value))
     return rows.repartition(partitions) if partitions else rows
 
 
