@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.labels import read_key, read_label, read_whole_number
 from fraudlens.functions.money import money_state, parse_money
 from fraudlens.functions.text import normalize_zip, trim_space
-from fraudlens.operators.warehouse import category_codes, labels_by_transaction
+from fraudlens.operators.warehouse import category_codes, distinct_transactions, labels_by_transaction
 
 
 def labelled(txns: DataFrame, flags: DataFrame, cols, position: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def labelled(txns: DataFrame, flags: DataFrame, cols, position: str | None = Non
     null only for unlabelled transactions.
     """
     keep = list(dict.fromkeys(["transaction_id", *cols]))
-    t = txns.select(*keep).dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select(*keep))
     return t.join(labels_by_transaction(flags, position), "transaction_id", "left")
 
 
@@ -114,7 +114,7 @@ def duplicate_keys(txns: DataFrame, key: str = "transaction_id") -> DataFrame:
 def orphan_references(txns: DataFrame, holders: DataFrame, cards: DataFrame,
                       codes: DataFrame) -> DataFrame:
     """Transactions whose card, holder or merchant code is unknown."""
-    t = txns.select("transaction_id", "card_id", "client_id", "mcc").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select("transaction_id", "card_id", "client_id", "mcc"))
     known_cards = cards.select("card_id").distinct().withColumn("_card", F.lit(True))
     known_clients = holders.select("client_id").distinct().withColumn("_client", F.lit(True))
     known_codes = F.broadcast(category_codes(codes).select("mcc").withColumn("_mcc", F.lit(True)))
@@ -129,7 +129,7 @@ def orphan_references(txns: DataFrame, holders: DataFrame, cards: DataFrame,
 
 
 def late_arrivals(txns: DataFrame, min_days: int = 2) -> DataFrame:
-    t = txns.select("transaction_id", "transaction_date", "loaded_at").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select("transaction_id", "transaction_date", "loaded_at"))
     days = F.datediff(F.to_date("loaded_at"), F.to_date("transaction_date"))
     return t.withColumn("days_late", days.cast("int")).where(F.col("days_late") >= min_days)
 
@@ -148,12 +148,12 @@ def error_code_counts(txns: DataFrame, flags: DataFrame, position: str | None =
 
 
 def zip_normalize(txns: DataFrame) -> DataFrame:
-    t = txns.select("transaction_id", "zip").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select("transaction_id", "zip"))
     return t.where(F.col("zip").isNotNull()).select("transaction_id", normalize_zip("zip").alias("zip5"))
 
 
 def mcc_usage(txns: DataFrame, codes: DataFrame) -> DataFrame:
-    used = (txns.select("transaction_id", "mcc").dropDuplicates(["transaction_id"])
+    used = (distinct_transactions(txns.select("transaction_id", "mcc"))
                 .groupBy("mcc").agg(F.count(F.lit(1)).alias("n")))
     c = codes.select("mcc", "description", read_whole_number("mcc").cast("int").alias("_code"))
     return (c.join(used.withColumnRenamed("mcc", "_code"), "_code", "left")
@@ -195,7 +195,7 @@ def money_audit(df: DataFrame, cols) -> DataFrame:
 
 
 def daily_totals(txns: DataFrame) -> DataFrame:
-    t = txns.select("transaction_id", "transaction_date", "amount").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select("transaction_id", "transaction_date", "amount"))
     v = parse_money("amount")
     return (t.withColumn("v", v)
              .groupBy(F.to_date("transaction_date").alias("day"))
@@ -206,8 +206,8 @@ def daily_totals(txns: DataFrame) -> DataFrame:
 
 
 def client_monthly_spend(txns: DataFrame) -> DataFrame:
-    t = (txns.select("transaction_id", "client_id", "transaction_date", "amount")
-             .dropDuplicates(["transaction_id"]).withColumn("v", parse_money("amount")))
+    t = distinct_transactions(txns.select("transaction_id", "client_id", "transaction_date", "amount")
+                              ).withColumn("v", parse_money("amount"))
     return (t.groupBy("client_id", F.trunc(F.to_date("transaction_date"), "month").alias("month"))
              .agg(F.count(F.lit(1)).alias("n"),
                   F.coalesce(F.sum(F.when(F.col("v") > 0, F.col("v"))), F.lit(0.0)).alias("spend"),
@@ -244,7 +244,7 @@ def merchant_fraud_ranking(txns: DataFrame, flags: DataFrame, k: int = 20,
 
 
 def refund_share_by_merchant(txns: DataFrame) -> DataFrame:
-    t = (txns.select("transaction_id", "merchant_id", "amount").dropDuplicates(["transaction_id"])
+    t = (distinct_transactions(txns.select("transaction_id", "merchant_id", "amount"))
              .withColumn("v", parse_money("amount")).where(F.col("v").isNotNull()))
     return (t.groupBy("merchant_id")
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("v") < 0).alias("n_refund"))
@@ -252,7 +252,7 @@ def refund_share_by_merchant(txns: DataFrame) -> DataFrame:
 
 
 def top_merchants_by_volume(txns: DataFrame, k: int = 10) -> DataFrame:
-    t = txns.select("transaction_id", "merchant_id", "amount").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(txns.select("transaction_id", "merchant_id", "amount"))
     per = t.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"),
                                       F.sum(parse_money("amount")).alias("spend"))
     return ranked(per, [F.desc("n"), F.asc("merchant_id")], k)

@@ -25,8 +25,13 @@ MASTER_COLUMNS = [
 
 
 def distinct_transactions(txns: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """One row per transaction key; delivered copies are identical rows."""
-    return txns.dropDuplicates([key])
+    """One row per transaction key; delivered copies are identical rows.
+
+    Rows are hash-partitioned on the key and then deduplicated whole, which
+    runs as a hash aggregate (no sort) and leaves the output partitioned on
+    the key, so a following join on the key needs no second exchange.
+    """
+    return txns.repartition(key).distinct()
 
 
 def labels_by_transaction(flags: DataFrame, position: str | None = None,

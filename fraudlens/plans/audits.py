@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.money import parse_money
 from fraudlens.operators import audits, cleaning
+from fraudlens.operators.warehouse import distinct_transactions
 from fraudlens.plans import inputs
 from fraudlens.plans.sql_text import (DISTINCT_TXNS_SQL, LABELLED_TXNS_SQL, code_sql,
                                       key_sql, label_sql, money_sql, trim_sql)
@@ -68,7 +69,7 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    t = inputs.txns(spark, folder).select("transaction_id", "amount").dropDuplicates(["transaction_id"])
+    t = distinct_transactions(inputs.txns(spark, folder).select("transaction_id", "amount"))
     return cleaning.money_quarantine(t, "amount")
 
 
