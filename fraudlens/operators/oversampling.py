@@ -6,14 +6,12 @@ minority rows (Euclidean over the features, ties by smaller key), and one u
 in [0, 1) for every feature.  Features whose training values are all whole
 numbers are truncated toward zero afterwards.
 
-Neighbour search never compares all pairs.  Minority rows are sorted by one
-coordinate q (the one with the largest variance) and each row first compares
-itself with the W rows on either side in that order.  Because |q_x - q_z| is
-a lower bound of the distance, a row is certain of its k nearest once the
-rows just outside its window are farther away in q than its k-th candidate;
-only uncertain rows widen their window (doubling W) in the next round.  The
-approximate variant sorts by several random projections with a fixed window
-and keeps the best candidates found, with no widening.
+The exact neighbour search is a blocked brute force: pairs of row blocks are
+tasks that compute distances with NumPy and emit only each row's k best, so
+no task holds more than two blocks and pairs are never materialised as rows.
+Its work is quadratic in the minority size.  The approximate variant sorts the
+rows along several random projections and compares each row only with a
+fixed window of rows around it in each order, so its work is linear.
 
 All draws are hashes of (seed, purpose, index), so results do not depend on
 partitioning.
@@ -25,11 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.sampling import uniform_hash
+from fraudlens.session import shared_root
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                       lambda acc, v: acc + v)
+def _sq_dist(a: Column, b: Column, n_feat: int) -> Column:
+    """Squared Euclidean distance written out term by term (stays in codegen)."""
+    total = F.lit(0.0)
+    for i in range(n_feat):
+        d = a[i] - b[i]
+        total = total + d * d
+    return total
 
 
 def _ranked(points: DataFrame, q: Column, key: str, buckets: int = 256) -> DataFrame:
@@ -72,9 +75,9 @@ def _window_candidates(ranked: DataFrame, rows: DataFrame, width: int, total: in
     return probes.where(F.col("cr") != F.col("r")).join(other, "cr")
 
 
-def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+def _nearest(pairs: DataFrame, k: int, n_feat: int) -> DataFrame:
     """Per row r: the k closest (squared distance, key) among its pairs."""
-    scored = pairs.select("r", _sq_dist(F.col("fx"), F.col("fz")).alias("d"), "kz")
+    scored = pairs.select("r", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d"), "kz")
     return scored.groupBy("r").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
 
@@ -92,63 +95,76 @@ def _attach_features(nn: DataFrame, ranked: DataFrame, key: str, total: int,
     return own.join(grouped, "r").select(key, "features", F.col("l.fz").alias("neighbours"))
 
 
-def _principal_axis(points: DataFrame) -> list[float]:
-    """Unit direction of largest spread (first principal component)."""
-    from pyspark.ml.feature import PCA
-    from pyspark.ml.functions import array_to_vector
-
-    vec = points.select(array_to_vector("features").alias("v"))
-    pc = PCA(k=1, inputCol="v", outputCol="p").fit(vec).pc.toArray()[:, 0]
-    return [float(x) for x in pc]
-
-
 def _dot(weights: list[float]) -> Column:
-    return F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(w) for w in weights]),
-                                  lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def exact_neighbours(points: DataFrame, key: str, k: int = 5, start_width: int = 32) -> DataFrame:
+    total = F.lit(0.0)
+    for i, w in enumerate(weights):
+        if w != 0.0:
+            total = total + F.col("features")[i] * F.lit(w)
+    return total
+
+
+def _block_top_k(k: int):
+    """pandas function: top-k references for the query rows of one block pair."""
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        q = pdf[pdf["role"] == 0]
+        ref = pdf[pdf["role"] == 1]
+        if q.empty or ref.empty:
+            return pd.DataFrame({"qk": [], "d": [], "kz": []})
+        rx = np.stack(ref["features"].to_numpy()).astype(np.float64)
+        rk = ref["k"].to_numpy(np.int64)
+        out_q, out_d, out_k = [], [], []
+        qx_all = np.stack(q["features"].to_numpy()).astype(np.float64)
+        qk_all = q["k"].to_numpy(np.int64)
+        step = max(1, 4_000_000 // max(1, rx.shape[0] * rx.shape[1]))
+        for s0 in range(0, len(qk_all), step):
+            qx, qk = qx_all[s0:s0 + step], qk_all[s0:s0 + step]
+            d = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
+            for row, key in enumerate(qk):
+                keep = rk != key
+                dr, kr = d[row][keep], rk[keep]
+                order = np.lexsort((kr, dr))[:k]
+                out_q += [key] * len(order)
+                out_d += dr[order].tolist()
+                out_k += kr[order].tolist()
+        return pd.DataFrame({"qk": out_q, "d": out_d, "kz": out_k})
+
+    return run
+
+
+def exact_neighbours(points: DataFrame, key: str, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """(key, features, neighbours) with the k nearest other rows' features.
 
-    ``points`` has ``key`` and ``features`` (array<double>).  Rows are sorted
-    along the first principal component; exact, because rows are certified
-    against that lower bound and uncertain ones widen their window until
-    certain (at worst the window spans the class, which makes the search
-    quadratic: use the approximate search for large classes).
+    Exact brute force in blocks: rows are hashed into B blocks of about
+    ``block_rows``; every (query block, reference block) pair is one task that
+    computes its distances with NumPy and emits only each query row's k best,
+    and a final group-by keeps the k best of the B candidates lists.  Memory
+    per task is bounded by two blocks; the work is quadratic in the class
+    size, so the approximate search is the choice for very large classes.
+    Ties in distance go to the smaller key.
     """
-    points = points.persist()
     total = points.count()
     if total <= k:
         raise ValueError(f"need more than {k} minority rows, found {total}")
     n_feat = len(points.first()["features"])
-    axis = _principal_axis(points)
-    ranked = _ranked(points, _dot(axis), key).persist()
-    pending = ranked
-    width = start_width
-    done: list[DataFrame] = []
-    while True:
-        cand = _window_candidates(ranked, pending, width, total, key, n_feat)
-        best = _nearest(cand.where(F.abs(F.col("cr") - F.col("r")) <= width), k)
-        edges = (cand.where(F.abs(F.col("cr") - F.col("r")) == width + 1)
-                     .groupBy("r").agg(F.min(F.abs(F.col("qz") - F.col("qx"))).alias("gap")))
-        final = width >= total
-        checked = (best.join(edges, "r", "left")
-                       .withColumn("dk", F.element_at("nn", -1)["d"])
-                       .withColumn("sure", F.lit(final) | (
-                           (F.size("nn") >= k)
-                           & (F.col("gap").isNull() | (F.col("gap") * F.col("gap") > F.col("dk")))))
-                       .select("r", "nn", "sure")
-                       .persist())
-        done.append(checked.where("sure").select("r", "nn"))
-        unsure = checked.where(~F.col("sure")).select(F.col("r").alias("rank"))
-        if final or unsure.isEmpty():
-            break
-        pending = ranked.join(unsure, "rank", "left_semi")
-        width *= 2
-    nn = done[0]
-    for d in done[1:]:
-        nn = nn.unionByName(d)
-    return _attach_features(nn, ranked, key, total, n_feat)
+    blocks = max(1, -(-total // block_rows))
+    base = points.select(F.col(key).cast("long").alias("k"), "features",
+                         F.floor(uniform_hash(key, 0, "block") * blocks).cast("int").alias("b"))
+    # each row is a query in (its block, every block) and a reference in
+    # (every block, its block)
+    every = base.withColumn("o", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = every.select(F.col("b").alias("qb"), F.col("o").alias("rb"), F.lit(0).alias("role"),
+                           "k", "features")
+    refs = every.select(F.col("o").alias("qb"), F.col("b").alias("rb"), F.lit(1).alias("role"),
+                        "k", "features")
+    best = (queries.unionByName(refs).groupBy("qb", "rb")
+                   .applyInPandas(_block_top_k(k), "qk long, d double, kz long"))
+    nn = best.groupBy("qk").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
+    by_key = points.select(key, "features").withColumn("rank", F.col(key))
+    return _attach_features(nn.withColumnRenamed("qk", "r"), by_key, key, total, n_feat)
 
 
 def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections: int = 8,
@@ -171,14 +187,12 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
     for p in range(projections):
         # random direction, weighted by each feature's spread
         w = [rng.gauss(0.0, 1.0) * (scale[str(i)] or 0.0) for i in range(n_feat)]
-        q = F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(x) for x in w]),
-                                   lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        ranked = _ranked(points, q, key)
+        ranked = _ranked(points, _dot(w), key)
         own = ranked.select(F.col("rank").alias("r"), F.col(key).alias("kx"))
         cand = (_window_candidates(ranked, ranked, width, total, key, n_feat)
                 .where(F.abs(F.col("cr") - F.col("r")) <= width)
                 .join(own, "r")
-                .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz")).alias("d")))
+                .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d")))
         found = cand if found is None else found.unionByName(cand)
     nn = (found.dropDuplicates(["kx", "kz"])
                .groupBy("kx")
@@ -226,13 +240,14 @@ def smote(train: DataFrame, key: str = "transaction_id", label: str = "label", k
         F.floor(uniform_hash("id", seed, "smote-parent") * m).cast("long").alias("_i"),
         uniform_hash("id", seed, "smote-neighbour").alias("_v"),
         uniform_hash("id", seed, "smote-gap").alias("_u"))
-    joined = draws.join(parents, "_i")
     z = F.element_at("neighbours", (F.floor(F.col("_v") * F.size("neighbours")) + 1).cast("int"))
-    mixed = F.zip_with(F.col("features"), z, lambda a, b: a + F.col("_u") * (b - a))
-    mask_col = F.array(*[F.lit(b) for b in mask])
-    truncated = F.transform(mixed, lambda v, i: F.when(
-        F.element_at(mask_col, i + 1), F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("double")
-    ).otherwise(v))
+    joined = draws.join(parents, "_i").withColumn("_z", z)
+    x = F.col("features")
+    parts = []
+    for i in range(n_feat):
+        v = x[i] + F.col("_u") * (F.col("_z")[i] - x[i])
+        parts.append(F.when(v >= 0, F.floor(v)).otherwise(F.ceil(v)).cast("double") if mask[i] else v)
+    truncated = F.array(*parts)
     synth = joined.select(F.lit(None).cast("long").alias(key), F.lit(True).alias("synthetic"),
                           F.lit(minority).cast("int").alias(label), truncated.alias("features"))
     return originals.unionByName(synth)

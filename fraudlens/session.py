@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 # from runtime sizes (broadcasting only sides measured below the threshold)
 # and splits skewed shuffle partitions, e.g. the one online marketplace that
 # carries a tenth of all transactions.
+# Scan splits and post-shuffle partitions of about 256 MB keep the task count
+# of a very large scan manageable while each task still fits in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
