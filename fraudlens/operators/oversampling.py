@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.sampling import uniform_hash
-from fraudlens.session import shared_root
 
 
 def _sq_dist(a: Column, b: Column, n_feat: int) -> Column:

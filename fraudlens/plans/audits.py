@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.money import parse_money
 from fraudlens.operators import audits, cleaning
 from fraudlens.operators.warehouse import distinct_transactions
 from fraudlens.plans import inputs
