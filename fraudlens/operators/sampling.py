@@ -35,32 +35,44 @@ def top_k(df: DataFrame, by: str, key: str, k: int = 10) -> DataFrame:
 
 
 def sample_n(df: DataFrame, n: int | None, key: str, seed: int = 42,
-             purpose: str = "sample", buckets: int = 1 << 20) -> DataFrame:
+             purpose: str = "sample", buckets: int = 1 << 16,
+             max_ranked: int = 1_000_000) -> DataFrame:
     """An exact-size uniform sample of min(n, rows) rows without replacement.
 
-    Rows are ranked by a seeded hash of their key and the n smallest are kept,
-    so every subset of size n is equally likely.  One aggregation pass counts
-    rows per hash bucket; only rows up to the bucket where the count reaches n
-    are then ranked, so the final ordering sees about n rows rather than all.
-    ``n=None`` keeps every row.
+    Rows are ranked by a seeded hash u of their key and the n smallest are
+    kept, so every subset of size n is equally likely.  A histogram of u
+    (one aggregation pass, ``buckets`` counts to the driver) finds the bucket
+    where the running count reaches n; while that bucket holds more than
+    ``max(n, max_ranked)`` rows the search zooms into it with another pass.
+    The final ordering then sees at most n plus one bucket of rows, however
+    large the input.  ``n=None`` keeps every row.
     """
     if n is None:
         return df
-    u = uniform_hash(key, seed, purpose)
-    tagged = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("long"))
-    hist = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("c")).collect()
-    total = sum(r["c"] for r in hist)
-    if n >= total:
-        return df
-    running, cut = 0, None
-    for row in sorted(hist, key=lambda r: r["_b"]):
-        running += row["c"]
-        if running >= n:
-            cut = row["_b"]
-            break
-    chosen = (tagged.where(F.col("_b") <= F.lit(cut))
-                    .orderBy("_u", key).limit(n))
-    return chosen.drop("_u", "_b")
+    tagged = df.withColumn("_u", uniform_hash(key, seed, purpose))
+    lo, hi, below, total = 0.0, 1.0, 0, None
+    while True:
+        width = (hi - lo) / buckets
+        span = tagged.where((F.col("_u") >= F.lit(lo)) & (F.col("_u") < F.lit(hi)))
+        hist = (span.groupBy(F.floor((F.col("_u") - F.lit(lo)) / F.lit(width)).alias("b"))
+                    .agg(F.count(F.lit(1)).alias("c")).collect())
+        counts = sorted((int(r["b"]), int(r["c"])) for r in hist)
+        if total is None:
+            total = sum(c for _, c in counts)
+            if n >= total:
+                return df
+        running, cut, inside = below, None, 0
+        for b, c in counts:
+            if running + c >= n:
+                cut, inside = b, c
+                break
+            running += c
+        if inside <= max(n, max_ranked) or width <= 1e-15:
+            bucket = F.floor((F.col("_u") - F.lit(lo)) / F.lit(width))
+            keep = (F.col("_u") < F.lit(lo)) | ((F.col("_u") < F.lit(hi)) & (bucket <= F.lit(cut)))
+            chosen = tagged.where(keep).orderBy("_u", key).limit(n)
+            return chosen.drop("_u")
+        below, lo, hi = running, lo + cut * width, lo + (cut + 1) * width
 
 
 def _share(keep: int, counts: dict[int, int]) -> dict[int, int]:

@@ -16,6 +16,13 @@ def test_sample_exact_size_and_repeatable(spark):
     assert len(a) == 700 and a == b
 
 
+def test_sample_zooming_gives_the_same_rows(spark):
+    df = keyed(spark, 3000)
+    plain = {r[0] for r in sample_n(df, 500, "transaction_id").select("transaction_id").collect()}
+    zoomed = sample_n(df, 500, "transaction_id", buckets=4, max_ranked=10)
+    assert {r[0] for r in zoomed.select("transaction_id").collect()} == plain
+
+
 def test_sample_larger_than_rows_keeps_all(spark):
     df = keyed(spark, 50)
     assert sample_n(df, 500, "transaction_id").count() == 50
