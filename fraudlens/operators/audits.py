@@ -256,3 +256,39 @@ def top_merchants_by_volume(txns: DataFrame, k: int = 10) -> DataFrame:
     per = t.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"),
                                       F.sum(parse_money("amount")).alias("spend"))
     return ranked(per, [F.desc("n"), F.asc("merchant_id")], k)
+
+
+# Amount bands of the fraud-by-amount report, in order: (name, upper bound,
+# exclusive).  Negative amounts are refunds; the last band has no upper bound.
+AMOUNT_BANDS = [("refund", 0.0), ("under_10", 10.0), ("10_to_100", 100.0),
+                ("100_to_1000", 1000.0), ("1000_and_above", None)]
+
+
+def amount_band(amount: Column) -> Column:
+    """Band order (1-based) of a parsed amount; 0 for a missing or unreadable one."""
+    band = F.when(amount.isNull(), F.lit(0))
+    for i, (_, upper) in enumerate(AMOUNT_BANDS[:-1], start=1):
+        band = band.when(amount < upper, F.lit(i))
+    return band.otherwise(F.lit(len(AMOUNT_BANDS)))
+
+
+def fraud_rate_by_amount_band(txns: DataFrame, flags: DataFrame,
+                              position: str | None = None) -> DataFrame:
+    """Fraud rate of labelled transactions per amount band, every band listed.
+
+    Transactions whose amount is missing or unreadable form band 0
+    (``unknown``) so that every labelled transaction is counted once.  The
+    counts have at most one row per band, so they are broadcast onto the
+    band list; empty bands report zero counts and a null rate.
+    """
+    lab = labelled(txns, flags, ["amount"], position).withColumn(
+        "band_order", amount_band(parse_money("amount")))
+    rates = rate_by(lab, ["band_order"])
+    spark = txns.sparkSession
+    names = [(0, "unknown")] + [(i, n) for i, (n, _) in enumerate(AMOUNT_BANDS, start=1)]
+    grid = spark.createDataFrame(names, "band_order int, amount_band string")
+    return (grid.join(F.broadcast(rates), "band_order", "left")
+            .select("band_order", "amount_band",
+                    F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"),
+                    F.coalesce("n_fraud", F.lit(0)).cast("long").alias("n_fraud"),
+                    "fraud_rate"))

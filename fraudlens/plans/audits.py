@@ -58,6 +58,12 @@ def fraud_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return audits.rate_by(_labelled(spark, folder, ["merchant_state"]), ["merchant_state"])
 
 
+def fraud_rate_by_amount_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud rate per amount band: refunds, under $10, $10-100, $100-1,000, above."""
+    return audits.fraud_rate_by_amount_band(inputs.txns(spark, folder), inputs.flags(spark, folder),
+                                            "row_pos")
+
+
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_keys(inputs.txns(spark, folder))
 
@@ -198,6 +204,20 @@ FRAUD_RATE_BY_HOUR_SQL = _rate_sql("hour(transaction_date)",
 
 FRAUD_RATE_BY_STATE_SQL = _rate_sql("merchant_state")
 
+FRAUD_RATE_BY_AMOUNT_BAND_SQL = f"""
+WITH bands(band_order, amount_band) AS (VALUES (0, 'unknown'), (1, 'refund'), (2, 'under_10'),
+     (3, '10_to_100'), (4, '100_to_1000'), (5, '1000_and_above')),
+r AS (SELECT CASE WHEN amount_value IS NULL THEN 0 WHEN amount_value < 0 THEN 1
+                  WHEN amount_value < 10 THEN 2 WHEN amount_value < 100 THEN 3
+                  WHEN amount_value < 1000 THEN 4 ELSE 5 END AS band_order,
+             count(*) AS n_labelled, CAST(sum(label) AS BIGINT) AS n_fraud,
+             sum(label) / count(*) AS fraud_rate
+      FROM ({LABELLED_TXNS_SQL}) WHERE label IS NOT NULL GROUP BY 1)
+SELECT b.band_order, b.amount_band, coalesce(r.n_labelled, 0) AS n_labelled,
+       coalesce(r.n_fraud, 0) AS n_fraud, r.fraud_rate
+FROM bands b LEFT JOIN r ON r.band_order = b.band_order
+"""
+
 DUPLICATE_TRANSACTIONS_SQL = """
 SELECT transaction_id, count(*) AS copies FROM card_txns GROUP BY transaction_id HAVING count(*) > 1
 """
