@@ -23,6 +23,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.operators.sampling import uniform_hash
+from fraudlens.session import shared_root
+
+
+def _materialized(points: DataFrame) -> DataFrame:
+    """The class rows written once to the shared checkpoint folder.
+
+    The neighbour searches run a dozen passes over them (counts, spreads,
+    quantiles per projection, block pairs); without the cut each pass would
+    recompute whatever built the features.
+    """
+    shared_root(points.sparkSession)
+    return points.checkpoint()
 
 
 def _sq_dist(a: Column, b: Column, n_feat: int) -> Column:
@@ -34,24 +46,25 @@ def _sq_dist(a: Column, b: Column, n_feat: int) -> Column:
     return total
 
 
-def _ranked(points: DataFrame, q: Column, key: str, buckets: int = 256) -> DataFrame:
-    """Add ``q`` and a dense 0-based ``rank`` in (q, key) order.
+def _projection_ranks(proj: DataFrame, key: str, buckets: int = 256) -> DataFrame:
+    """Add a dense 0-based ``rank`` in (q, key) order within each projection ``p``.
 
-    Ranks come from per-bucket row numbers plus the rows in earlier buckets;
-    bucket edges are approximate quantiles of q, so buckets are balanced and
-    equal q values share a bucket.
+    Ranks are per-bucket row numbers plus the rows in earlier buckets of the
+    same projection.  Bucket edges are approximate quantiles of q per
+    projection (one grouped pass, a handful of rows joined back), so buckets
+    are balanced and equal q values share a bucket.
     """
-    with_q = points.withColumn("q", q)
-    edges = with_q.agg(F.percentile_approx(
-        "q", F.array(*[F.lit(i / buckets) for i in range(1, buckets)]), 10_000).alias("e")).first()["e"]
-    edge_col = F.array(*[F.lit(float(e)) for e in sorted(set(edges or []))])
-    tagged = with_q.withColumn("bkt", F.size(F.filter(edge_col, lambda e: e < F.col("q"))))
-    sizes = tagged.groupBy("bkt").agg(F.count(F.lit(1)).alias("c"))
-    offsets = sizes.select("bkt", (F.sum("c").over(Window.orderBy("bkt")) - F.col("c")).alias("off"))
-    rank = F.col("off") + F.row_number().over(Window.partitionBy("bkt").orderBy("q", key)) - 1
-    return (tagged.join(F.broadcast(offsets), "bkt")
-                  .withColumn("rank", rank.cast("long"))
-                  .drop("bkt", "off"))
+    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    edges = proj.groupBy("p").agg(F.percentile_approx("q", fractions, 10_000).alias("edges"))
+    tagged = (proj.join(F.broadcast(edges), "p")
+                  .withColumn("bkt", F.size(F.filter("edges", lambda e: e < F.col("q"))))
+                  .drop("edges"))
+    sizes = tagged.groupBy("p", "bkt").agg(F.count(F.lit(1)).alias("c"))
+    offsets = sizes.select("p", "bkt", (F.sum("c").over(Window.partitionBy("p").orderBy("bkt"))
+                                        - F.col("c")).alias("off"))
+    rank = F.col("off") + F.row_number().over(Window.partitionBy("p", "bkt").orderBy("q", key)) - 1
+    return (tagged.join(F.broadcast(offsets), ["p", "bkt"])
+                  .select("p", key, rank.cast("long").alias("rank")))
 
 
 # Broadcast the class's feature table for the neighbour join when it is
@@ -59,28 +72,6 @@ def _ranked(points: DataFrame, q: Column, key: str, buckets: int = 256) -> DataF
 BROADCAST_BYTES = 64 << 20
 
 
-def _window_candidates(ranked: DataFrame, rows: DataFrame, width: int, total: int,
-                       key: str, n_feat: int) -> DataFrame:
-    """Pairs (r, cr) of each row of ``rows`` with the rows within ``width``
-    ranks (plus the two just outside), with both feature arrays and q."""
-    probes = rows.select(
-        F.col("rank").alias("r"), F.col("q").alias("qx"), F.col("features").alias("fx"),
-        F.explode(F.sequence(F.greatest(F.col("rank") - width - 1, F.lit(0)),
-                             F.least(F.col("rank") + width + 1, F.lit(total - 1)))).alias("cr"))
-    other = ranked.select(F.col("rank").alias("cr"), F.col("q").alias("qz"),
-                          F.col("features").alias("fz"), F.col(key).alias("kz"))
-    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
-        other = F.broadcast(other)
-    return probes.where(F.col("cr") != F.col("r")).join(other, "cr")
-
-
-def _nearest(pairs: DataFrame, k: int, n_feat: int) -> DataFrame:
-    """Per row r: the k closest (squared distance, key) among its pairs."""
-    scored = pairs.select("r", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d"), "kz")
-    return scored.groupBy("r").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
-
-
 def _attach_features(nn: DataFrame, ranked: DataFrame, key: str, total: int,
                      n_feat: int) -> DataFrame:
     """(key, features, neighbours) from rank-level neighbour keys."""
@@ -94,14 +85,6 @@ def _attach_features(nn: DataFrame, ranked: DataFrame, key: str, total: int,
     return own.join(grouped, "r").select(key, "features", F.col("l.fz").alias("neighbours"))
 
 
-def _dot(weights: list[float]) -> Column:
-    total = F.lit(0.0)
-    for i, w in enumerate(weights):
-        if w != 0.0:
-            total = total + F.col("features")[i] * F.lit(w)
-    return total
-
-
 def _block_top_k(k: int):
     """pandas function: top-k references for the query rows of one block pair."""
     import numpy as np
@@ -172,7 +155,10 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
 
     Each projection sorts the rows along a random direction; candidates are
     the ``width`` rows on either side in each order.  Work per row is fixed
-    (2 * width * projections candidates) whatever the class size.
+    (at most 2 * width * projections candidates) whatever the class size.
+    All projections run in one plan: rows are exploded once per projection,
+    ranked by a window partitioned on the projection, and candidate key pairs
+    are de-duplicated before any distance is computed.
     """
     import random
 
@@ -182,20 +168,31 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
     n_feat = len(points.select("features").first()["features"])
     scale = points.agg(*[F.stddev_pop(F.col("features")[i]).alias(str(i)) for i in range(n_feat)]).first()
     rng = random.Random(seed)
-    found = None
-    for p in range(projections):
-        # random direction, weighted by each feature's spread
-        w = [rng.gauss(0.0, 1.0) * (scale[str(i)] or 0.0) for i in range(n_feat)]
-        ranked = _ranked(points, _dot(w), key)
-        own = ranked.select(F.col("rank").alias("r"), F.col(key).alias("kx"))
-        cand = (_window_candidates(ranked, ranked, width, total, key, n_feat)
-                .where(F.abs(F.col("cr") - F.col("r")) <= width)
-                .join(own, "r")
-                .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d")))
-        found = cand if found is None else found.unionByName(cand)
-    nn = (found.dropDuplicates(["kx", "kz"])
-               .groupBy("kx")
-               .agg(F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn")))
+    # random directions, weighted by each feature's spread
+    directions = [[rng.gauss(0.0, 1.0) * (scale[str(i)] or 0.0) for i in range(n_feat)]
+                  for _ in range(projections)]
+    # one dot product per direction; a literal matrix and higher-order
+    # functions keep the expression small whatever the feature count
+    matrix = F.array(*[F.array(*[F.lit(float(x)) for x in w]) for w in directions])
+    dots = F.transform(matrix, lambda w: F.aggregate(
+        F.zip_with(w, F.col("features"), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
+    proj = points.select(key, F.posexplode(dots).alias("p", "q"))
+    ranked = _projection_ranks(proj, key)
+    probes = ranked.select(
+        "p", F.col(key).alias("kx"), F.col("rank").alias("r"),
+        F.explode(F.sequence(F.greatest(F.col("rank") - width, F.lit(0)),
+                             F.least(F.col("rank") + width, F.lit(total - 1)))).alias("cr"))
+    others = ranked.select("p", F.col("rank").alias("cr"), F.col(key).alias("kz"))
+    pairs = (probes.where(F.col("cr") != F.col("r")).join(others, ["p", "cr"])
+                   .select("kx", "kz").distinct())
+    fx = points.select(F.col(key).alias("kx"), F.col("features").alias("fx"))
+    fz = points.select(F.col(key).alias("kz"), F.col("features").alias("fz"))
+    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
+        fx, fz = F.broadcast(fx), F.broadcast(fz)
+    scored = (pairs.join(fx, "kx").join(fz, "kz")
+                   .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d")))
+    nn = scored.groupBy("kx").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
     by_key = points.select(key, "features").withColumn("rank", F.col(key))
     return _attach_features(nn.withColumnRenamed("kx", "r"), by_key, key, total, n_feat)
 
@@ -226,7 +223,7 @@ def smote(train: DataFrame, key: str = "transaction_id", label: str = "label", k
         raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {m}")
     if deficit == 0:
         return originals
-    points = train.where(F.col(label) == minority).select(key, "features")
+    points = _materialized(train.where(F.col(label) == minority).select(key, "features"))
     n_feat = len(points.first()["features"])
     mask = whole_number_mask(train, n_feat)
     nn = (approximate_neighbours(points, key, k, seed=seed) if approximate
@@ -261,3 +258,26 @@ def _dense_index(df: DataFrame, key: str, buckets: int = 256) -> DataFrame:
     idx = F.col("_o") + F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1
     return (tagged.join(F.broadcast(offsets), "_b")
                   .withColumn("_i", idx.cast("long")).drop("_b", "_o"))
+
+
+def neighbour_recall(points: DataFrame, key: str, k: int = 5, **approximate) -> DataFrame:
+    """How many of each row's exact k nearest neighbours the approximate search finds.
+
+    Both searches run over the same rows; neighbours are compared by their
+    feature vectors, so an equally distant copy of a neighbour counts as found.
+    Returns one row: rows, k, exact (distinct exact neighbours summed over
+    rows), found, recall and rows_complete (rows whose every exact neighbour
+    was found).  The exact side is quadratic in the row count: the report is
+    meant for choosing the search on a class or a sample of it.
+    """
+    points = _materialized(points.select(key, "features"))
+    exact = exact_neighbours(points, key, k).select(key, F.array_distinct("neighbours").alias("e"))
+    approx = approximate_neighbours(points, key, k, **approximate).select(key, F.col("neighbours").alias("a"))
+    per_row = exact.join(approx, key, "left").select(
+        F.size("e").alias("ne"),
+        F.size(F.array_intersect("e", F.coalesce("a", F.array().cast("array<array<double>>")))).alias("nf"))
+    return per_row.agg(
+        F.count(F.lit(1)).alias("rows"), F.lit(k).alias("k"),
+        F.sum("ne").cast("long").alias("exact"), F.sum("nf").cast("long").alias("found"),
+        (F.sum("nf") / F.sum("ne")).alias("recall"),
+        F.count_if(F.col("nf") == F.col("ne")).alias("rows_complete"))

@@ -189,6 +189,12 @@ def smote_lsh(spark: SparkSession, folder: str) -> DataFrame:
                               approximate=True)
 
 
+def smote_recall_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall of the approximate neighbour search against the exact one on the training minority."""
+    minority = _train_rows(spark, folder).where(F.col("label") == 1).select(KEY, "features")
+    return oversampling.neighbour_recall(minority, KEY, k=5)
+
+
 def smote_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     train = _train_rows(spark, folder)
     out = oversampling.smote(train, KEY, "label", k=5, seed=SEED)
@@ -210,6 +216,11 @@ def boosted_predict(spark: SparkSession, folder: str) -> DataFrame:
     return gbt.predict(trees, rows).select(KEY, "label", "probability", "prediction")
 
 
+def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted fraud probability against observed fraud rate in ten bands, validation split."""
+    return metrics.calibration_bands(boosted_predict(spark, folder), "probability", "label", 10)
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     _, trees, vocab = _trees(spark, fitted_model(spark, folder, None))
     return gbt.feature_importance(spark, trees, vocab.feature_names())

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.operators.oversampling import approximate_neighbours, exact_neighbours, smote
+from fraudlens.operators.oversampling import (approximate_neighbours, exact_neighbours, neighbour_recall,
+                                              smote)
 
 
 def points(spark, n, dims=3, seed=1, whole=False):
@@ -45,6 +46,22 @@ def test_approximate_neighbours_recall(spark):
     assert recall >= 0.8, recall
 
 
+def test_neighbour_recall_matches_brute_force(spark):
+    df = points(spark, 200, dims=4, seed=9)
+    rows = [(r.transaction_id, r.features) for r in df.collect()]
+    want = brute_force(rows, 5)
+    by_key = dict(rows)
+    approx = {r.transaction_id: {tuple(f) for f in r.neighbours}
+              for r in approximate_neighbours(df, "transaction_id", 5, projections=3, width=6).collect()}
+    exact = {k: {tuple(by_key[j]) for j in v} for k, v in want.items()}
+    found = sum(len(exact[k] & approx.get(k, set())) for k in exact)
+    total = sum(len(v) for v in exact.values())
+    rep = neighbour_recall(df, "transaction_id", 5, projections=3, width=6).first()
+    assert (rep.rows, rep.k, rep.exact, rep.found) == (200, 5, total, found)
+    assert rep.recall == pytest.approx(found / total)
+    assert rep.rows_complete == sum(exact[k] <= approx.get(k, set()) for k in exact)
+
+
 def training_rows(spark, neg=94, pos=6):
     rng = random.Random(7)
     rows = [(i, 0, [rng.uniform(0, 100), float(rng.randint(0, 3))]) for i in range(neg)]
