@@ -281,9 +281,10 @@ def fraud_rate_by_amount_band(txns: DataFrame, flags: DataFrame,
     counts have at most one row per band, so they are broadcast onto the
     band list; empty bands report zero counts and a null rate.
     """
-    lab = labelled(txns, flags, ["amount"], position).withColumn(
-        "band_order", amount_band(parse_money("amount")))
-    rates = rate_by(lab, ["band_order"])
+    # copies of a transaction are identical, so the band is taken before the
+    # de-duplication and the shuffle carries a small int instead of the text
+    banded = txns.withColumn("band_order", amount_band(parse_money("amount")))
+    rates = rate_by(labelled(banded, flags, ["band_order"], position), ["band_order"])
     spark = txns.sparkSession
     names = [(0, "unknown")] + [(i, n) for i, (n, _) in enumerate(AMOUNT_BANDS, start=1)]
     grid = spark.createDataFrame(names, "band_order int, amount_band string")
