@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.operators.sampling import uniform_hash
+from fraudlens.operators.sampling import bucket_count, uniform_hash
 from fraudlens.session import shared_root
 
 
@@ -55,7 +55,8 @@ def _projection_ranks(proj: DataFrame, key: str, buckets: int = 256) -> DataFram
     are balanced and equal q values share a bucket.
     """
     fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    edges = proj.groupBy("p").agg(F.percentile_approx("q", fractions, 10_000).alias("edges"))
+    edges = proj.groupBy("p").agg(
+        F.percentile_approx("q", fractions, max(10_000, 4 * buckets)).alias("edges"))
     tagged = (proj.join(F.broadcast(edges), "p")
                   .withColumn("bkt", F.size(F.filter("edges", lambda e: e < F.col("q"))))
                   .drop("edges"))
@@ -177,7 +178,7 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
     dots = F.transform(matrix, lambda w: F.aggregate(
         F.zip_with(w, F.col("features"), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
     proj = points.select(key, F.posexplode(dots).alias("p", "q"))
-    ranked = _projection_ranks(proj, key)
+    ranked = _projection_ranks(proj, key, bucket_count(total))
     probes = ranked.select(
         "p", F.col(key).alias("kx"), F.col("rank").alias("r"),
         F.explode(F.sequence(F.greatest(F.col("rank") - width, F.lit(0)),
@@ -229,7 +230,7 @@ def smote(train: DataFrame, key: str = "transaction_id", label: str = "label", k
     nn = (approximate_neighbours(points, key, k, seed=seed) if approximate
           else exact_neighbours(points, key, k))
     # number the minority rows 0..m-1 so a draw can address a parent
-    parents = _dense_index(nn, key)
+    parents = _dense_index(nn, key, bucket_count(m))
     spark = train.sparkSession
     draws = spark.range(deficit).select(
         F.col("id"),

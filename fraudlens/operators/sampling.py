@@ -113,6 +113,16 @@ def split_quotas(counts: dict[int, int], holdout: float = 0.30,
     return {c: (train[c], val[c], rest[c] - val[c]) for c in counts}
 
 
+def bucket_count(total: int, rows_per_bucket: int = 1_000_000, least: int = 256) -> int:
+    """Buckets for ranking ``total`` rows in windows: at least ``least``, doubled
+    until a bucket holds about ``rows_per_bucket`` rows, so each window (one
+    task's sort) stays bounded as the data grows."""
+    buckets = least
+    while total / buckets > rows_per_bucket:
+        buckets *= 2
+    return buckets
+
+
 def stratified_split(df: DataFrame, label: str, key: str, holdout: float = 0.30,
                      test_share: float = 0.50, seed: int = 42,
                      rows_per_bucket: int = 500_000) -> DataFrame:
@@ -129,9 +139,7 @@ def stratified_split(df: DataFrame, label: str, key: str, holdout: float = 0.30,
     counts = {int(r[label]): int(r["n"]) for r in sized}
     quotas = split_quotas(counts, holdout, test_share)
     total = sum(counts.values())
-    buckets = 256
-    while total / buckets > rows_per_bucket:
-        buckets *= 2
+    buckets = bucket_count(total, rows_per_bucket)
     tagged = (df.withColumn("_u", u)
                 .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
     sizes = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.operators.sampling import sample_n, split_quotas, stratified_split, top_k
+from fraudlens.operators.sampling import bucket_count, sample_n, split_quotas, stratified_split, top_k
 
 
 def keyed(spark, n, positives=0):
@@ -54,3 +54,10 @@ def test_top_k_ties_and_order(spark):
     df = spark.createDataFrame([(1, 5.0), (2, 9.0), (3, 9.0), (4, 1.0)], "transaction_id long, amount double")
     rows = top_k(df, "amount", "transaction_id", k=2).collect()
     assert [(r.transaction_id, r.rank) for r in rows] == [(3, 2), (2, 1)]
+
+
+def test_bucket_count_grows_with_rows():
+    assert bucket_count(0) == 256
+    assert bucket_count(256_000_000, 1_000_000) == 256
+    assert bucket_count(256_000_001, 1_000_000) == 512
+    assert bucket_count(10**12, 1_000_000) == 1 << 20
