@@ -27,11 +27,18 @@ MASTER_COLUMNS = [
 def distinct_transactions(txns: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per transaction key; delivered copies are identical rows.
 
-    Rows are hash-partitioned on the key and then deduplicated whole, which
-    runs as a hash aggregate (no sort) and leaves the output partitioned on
-    the key, so a following join on the key needs no second exchange.
+    Because copies are identical, one row per key is the same as one row per
+    distinct content, but keeping the first row per key lets the optimizer
+    prune every column the caller does not use: a profile of ``amount``
+    scans and shuffles only the key and the amount.  Rows without a key
+    (none are expected; Parquet statistics skip them cheaply) are kept once
+    per distinct content.  Both parts are hash-partitioned on the key, so a
+    following join on the key needs no second exchange.
     """
-    return txns.repartition(key).distinct()
+    k = F.col(key)
+    keyed = txns.where(k.isNotNull()).dropDuplicates([key])
+    unkeyed = txns.where(k.isNull()).repartition(key).distinct()
+    return keyed.unionByName(unkeyed)
 
 
 def labels_by_transaction(flags: DataFrame, position: str | None = None,
