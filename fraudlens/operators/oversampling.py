@@ -98,20 +98,25 @@ def _block_top_k(k: int):
             return pd.DataFrame({"qk": [], "d": [], "kz": []})
         rx = np.stack(ref["features"].to_numpy()).astype(np.float64)
         rk = ref["k"].to_numpy(np.int64)
+        # references in key order, so a stable sort on distance breaks ties by key
+        by_key = np.argsort(rk, kind="stable")
+        rx, rk = rx[by_key], rk[by_key]
         out_q, out_d, out_k = [], [], []
         qx_all = np.stack(q["features"].to_numpy()).astype(np.float64)
         qk_all = q["k"].to_numpy(np.int64)
         step = max(1, 4_000_000 // max(1, rx.shape[0] * rx.shape[1]))
+        m = min(k, len(rk))
         for s0 in range(0, len(qk_all), step):
             qx, qk = qx_all[s0:s0 + step], qk_all[s0:s0 + step]
             d = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
-            for row, key in enumerate(qk):
-                keep = rk != key
-                dr, kr = d[row][keep], rk[keep]
-                order = np.lexsort((kr, dr))[:k]
-                out_q += [key] * len(order)
-                out_d += dr[order].tolist()
-                out_k += kr[order].tolist()
+            d[qk[:, None] == rk[None, :]] = np.inf  # a row is not its own neighbour
+            order = np.argsort(d, axis=1, kind="stable")[:, :m]
+            best = np.take_along_axis(d, order, axis=1)
+            found = np.isfinite(best)
+            out_q.append(np.broadcast_to(qk[:, None], best.shape)[found])
+            out_d.append(best[found])
+            out_k.append(rk[order][found])
+        out_q, out_d, out_k = (np.concatenate(v) for v in (out_q, out_d, out_k))
         return pd.DataFrame({"qk": out_q, "d": out_d, "kz": out_k})
 
     return run
