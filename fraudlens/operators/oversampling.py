@@ -37,17 +37,8 @@ def _materialized(points: DataFrame) -> DataFrame:
     return points.checkpoint()
 
 
-def _sq_dist(a: Column, b: Column, n_feat: int) -> Column:
-    """Squared Euclidean distance written out term by term (stays in codegen)."""
-    total = F.lit(0.0)
-    for i in range(n_feat):
-        d = a[i] - b[i]
-        total = total + d * d
-    return total
-
-
 def _projection_ranks(proj: DataFrame, key: str, buckets: int = 256) -> DataFrame:
-    """Add a dense 0-based ``rank`` in (q, key) order within each projection ``p``.
+    """Replace q by a dense 0-based ``rank`` in (q, key) order within each projection ``p``.
 
     Ranks are per-bucket row numbers plus the rows in earlier buckets of the
     same projection.  Bucket edges are approximate quantiles of q per
@@ -65,7 +56,8 @@ def _projection_ranks(proj: DataFrame, key: str, buckets: int = 256) -> DataFram
                                         - F.col("c")).alias("off"))
     rank = F.col("off") + F.row_number().over(Window.partitionBy("p", "bkt").orderBy("q", key)) - 1
     return (tagged.join(F.broadcast(offsets), ["p", "bkt"])
-                  .select("p", key, rank.cast("long").alias("rank")))
+                  .withColumn("rank", rank.cast("long"))
+                  .drop("bkt", "off", "q"))
 
 
 # Broadcast the class's feature table for the neighbour join when it is
@@ -122,6 +114,36 @@ def _block_top_k(k: int):
     return run
 
 
+def _window_top_k(k: int, width: int):
+    """pandas function: for the core rows of one rank chunk of one projection,
+    the k best of the rows within ``width`` ranks (the chunk carries a halo of
+    ``width`` rows from each neighbouring chunk)."""
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values("rank")
+        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+        keys = pdf["k"].to_numpy(np.int64)
+        n = len(keys)
+        # column width + o - 1 holds the row o ranks above, column width - o the row o below
+        dist = np.full((n, 2 * width), np.inf)
+        cand = np.full((n, 2 * width), -1, dtype=np.int64)
+        for o in range(1, min(width, n - 1) + 1):
+            d = ((x[o:] - x[:-o]) ** 2).sum(axis=1)
+            dist[:n - o, width + o - 1], cand[:n - o, width + o - 1] = d, keys[o:]
+            dist[o:, width - o], cand[o:, width - o] = d, keys[:-o]
+        core = pdf["core"].to_numpy(bool)
+        dist, cand, qk = dist[core], cand[core], keys[core]
+        order = np.lexsort((cand, dist), axis=-1)[:, :k]
+        best, kz = np.take_along_axis(dist, order, 1), np.take_along_axis(cand, order, 1)
+        found = np.isfinite(best)
+        return pd.DataFrame({"qk": np.broadcast_to(qk[:, None], best.shape)[found],
+                             "d": best[found], "kz": kz[found]})
+
+    return run
+
+
 def exact_neighbours(points: DataFrame, key: str, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """(key, features, neighbours) with the k nearest other rows' features.
 
@@ -156,15 +178,18 @@ def exact_neighbours(points: DataFrame, key: str, k: int = 5, block_rows: int =
 
 
 def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections: int = 8,
-                           width: int = 24, seed: int = 42) -> DataFrame:
+                           width: int = 24, seed: int = 42, chunk_rows: int = 4096) -> DataFrame:
     """Approximate k nearest neighbours from several random-projection orders.
 
     Each projection sorts the rows along a random direction; candidates are
     the ``width`` rows on either side in each order.  Work per row is fixed
     (at most 2 * width * projections candidates) whatever the class size.
-    All projections run in one plan: rows are exploded once per projection,
-    ranked by a window partitioned on the projection, and candidate key pairs
-    are de-duplicated before any distance is computed.
+    All projections run in one plan: rows are exploded once per projection
+    and ranked by a window partitioned on the projection; each chunk of
+    ``chunk_rows`` consecutive ranks (plus ``width`` rows either side) is one
+    task that computes its window distances with NumPy and emits only each
+    row's k best, so a row's features cross the shuffle about once per
+    projection and pairs are never materialised as rows.
     """
     import random
 
@@ -182,23 +207,26 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
     matrix = F.array(*[F.array(*[F.lit(float(x)) for x in w]) for w in directions])
     dots = F.transform(matrix, lambda w: F.aggregate(
         F.zip_with(w, F.col("features"), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x))
-    proj = points.select(key, F.posexplode(dots).alias("p", "q"))
+    proj = points.select(key, "features", F.posexplode(dots).alias("p", "q"))
     ranked = _projection_ranks(proj, key, bucket_count(total))
-    probes = ranked.select(
-        "p", F.col(key).alias("kx"), F.col("rank").alias("r"),
-        F.explode(F.sequence(F.greatest(F.col("rank") - width, F.lit(0)),
-                             F.least(F.col("rank") + width, F.lit(total - 1)))).alias("cr"))
-    others = ranked.select("p", F.col("rank").alias("cr"), F.col(key).alias("kz"))
-    pairs = (probes.where(F.col("cr") != F.col("r")).join(others, ["p", "cr"])
-                   .select("kx", "kz").distinct())
-    fx = points.select(F.col(key).alias("kx"), F.col("features").alias("fx"))
-    fz = points.select(F.col(key).alias("kz"), F.col("features").alias("fz"))
-    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
-        fx, fz = F.broadcast(fx), F.broadcast(fz)
-    scored = (pairs.join(fx, "kx").join(fz, "kz")
-                   .select("kx", "kz", _sq_dist(F.col("fx"), F.col("fz"), n_feat).alias("d")))
-    nn = scored.groupBy("kx").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
+    # contiguous rank chunks per projection; rows near a chunk edge are also
+    # sent to the neighbouring chunk, so each chunk sees every candidate of
+    # its own rows
+    chunk = max(chunk_rows, 4 * width)
+    c = F.floor(F.col("rank") / chunk).cast("long")
+    within = F.col("rank") - c * chunk
+    copies = F.array(
+        F.struct(c.alias("c"), F.lit(True).alias("core")),
+        F.when(within < width, F.struct((c - 1).alias("c"), F.lit(False).alias("core"))),
+        F.when(within >= chunk - width, F.struct((c + 1).alias("c"), F.lit(False).alias("core"))))
+    rows = (ranked.select("p", "rank", F.col(key).cast("long").alias("k"), "features",
+                          F.explode(copies).alias("t"))
+                  .where(F.col("t").isNotNull() & (F.col("t.c") >= 0) & (F.col("t.c") * chunk < total))
+                  .select("p", "rank", "k", "features", "t.c", "t.core"))
+    best = rows.groupBy("p", "c").applyInPandas(_window_top_k(k, width), "qk long, d double, kz long")
+    # the same pair can come from several projections
+    nn = best.groupBy(F.col("qk").alias("kx")).agg(F.slice(
+        F.sort_array(F.array_distinct(F.collect_list(F.struct("d", "kz")))), 1, k).alias("nn"))
     by_key = points.select(key, "features").withColumn("rank", F.col(key))
     return _attach_features(nn.withColumnRenamed("kx", "r"), by_key, key, total, n_feat)
 

@@ -46,6 +46,19 @@ def test_approximate_neighbours_recall(spark):
     assert recall >= 0.8, recall
 
 
+def test_approximate_neighbours_do_not_depend_on_chunking(spark):
+    df = points(spark, 250, dims=3, seed=4, whole=True)  # ties across chunk edges
+
+    def run(chunk_rows):
+        out = approximate_neighbours(df, "transaction_id", 5, projections=3, width=6,
+                                     chunk_rows=chunk_rows)
+        return {r.transaction_id: [tuple(f) for f in r.neighbours] for r in out.collect()}
+
+    whole = run(10_000)
+    assert len(whole) == 250
+    assert run(24) == whole  # many chunks of 24 ranks, each with a halo of 6 either side
+
+
 def test_neighbour_recall_matches_brute_force(spark):
     df = points(spark, 200, dims=4, seed=9)
     rows = [(r.transaction_id, r.features) for r in df.collect()]
