@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.boilerplate import drop_boilerplate
 from fraudlens.llm.contamination import benchmark_overlap
+from fraudlens.llm.language import identify_language, learn_languages
 from fraudlens.llm.near_duplicates import near_duplicates
+from fraudlens.llm.packing import pack_lengths
 from fraudlens.llm.sharding import ring_shards
-from fraudlens.session import load_table
+from fraudlens.llm.token_store import read_checksums, write_tokens
+from fraudlens.session import load_table, new_work_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +46,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return ring_shards(documents(spark, folder), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    filters = learn_languages(docs.where(~held_out))
+    found = identify_language(docs, filters)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    return pack_lengths(documents(spark, folder))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to a new store and report what it holds."""
+    path = new_work_dir(spark, "tokens")
+    write_tokens(documents(spark, folder), path)
+    return read_checksums(spark, path)
