@@ -5,14 +5,17 @@ Every job takes ``(spark, folder)`` and returns one row per document or piece of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.boilerplate import drop_boilerplate
 from fraudlens.llm.contamination import benchmark_overlap
 from fraudlens.llm.language import identify_language, learn_languages
+from fraudlens.llm.likelihood import score_documents, train_network
 from fraudlens.llm.near_duplicates import near_duplicates
+from fraudlens.llm.outliers import quality_outliers
 from fraudlens.llm.packing import pack_lengths
+from fraudlens.llm.personal_data import KINDS, find_personal_data
 from fraudlens.llm.sharding import ring_shards
 from fraudlens.llm.token_store import read_checksums, write_tokens
 from fraudlens.session import load_table, new_work_dir
@@ -67,3 +70,32 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     write_tokens(documents(spark, folder), path)
     return read_checksums(spark, path)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the text statistics of their language and source."""
+    return quality_outliers(documents(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    found = find_personal_data(documents(spark, folder))
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    in_order = F.sort_array(F.transform(F.concat("base", "added"), lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    return found.select("doc_id", *map(number, range(len(KINDS))), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(in_order).alias("spans"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document follows from a language model of the whole corpus."""
+    docs = documents(spark, folder)
+    return score_documents(docs, train_network(docs))
