@@ -165,7 +165,8 @@ def dark_web_card_activity(txns: DataFrame, cards: DataFrame, flags: DataFrame,
                            position: str | None = None) -> DataFrame:
     exposed = (cards.where(F.lower(trim_space("card_on_dark_web")) == "yes")
                     .select("card_id").distinct())
-    lab = labelled(txns, flags, ["card_id", "amount"], position)
+    # Few cards are exposed: their transactions are picked before any large shuffle.
+    lab = labelled(txns.join(exposed, "card_id", "left_semi"), flags, ["card_id", "amount"], position)
     per_card = lab.groupBy("card_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("label") == 1).alias("n_fraud"),

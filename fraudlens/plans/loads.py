@@ -7,7 +7,9 @@ read back, so each job returns what it actually wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from fraudlens.plans import inputs
 from fraudlens.plans.modelling import TRAIN_SAMPLE, _trees, fitted_model
 from fraudlens.sources.tables import append_table, read_table, replace_table
 from fraudlens.streaming import transactions as streams
-from fraudlens.session import load_table, new_work_dir
+from fraudlens.session import load_table, new_work_dir, shared_root
 
 WAREHOUSE_TABLES = [("card_txns", "transactions"), ("card_holders", "holders"),
                     ("payment_cards", "cards"), ("fraud_flags", "labels"),
@@ -57,21 +59,22 @@ def load_warehouse_tables(spark: SparkSession, tables: dict[str, DataFrame],
     """Append the three master tables with money converted, replace labels and codes.
 
     Money columns are detected once per table.  Returns (table_name,
-    rows_written, money_columns) read back from the targets.
+    rows_written, money_columns), with the rows that this load wrote.
     """
     reports = []
     for source, name in WAREHOUSE_TABLES:
         df, target = tables[source], f"{root}/{name}"
         money: list[str] = []
+        written = Observation()
         if name in ("transactions", "holders", "cards"):
             df, money = cleaning.auto_clean_money(df, strict=False)
-            append_table(df, target)
+            append_table(df.observe(written, F.count(F.lit(1)).alias("rows")), target)
         else:
-            replace_table(df, target)
+            replace_table(df.observe(written, F.count(F.lit(1)).alias("rows")), target)
         cols = F.array(*[F.lit(c) for c in sorted(money)]) if money else F.array().cast("array<string>")
-        reports.append(read_table(spark, target).agg(F.count(F.lit(1)).alias("rows_written"))
-                       .select(F.lit(name).alias("table_name"), "rows_written",
-                               cols.alias("money_columns")))
+        reports.append(spark.range(1).select(
+            F.lit(name).alias("table_name"), F.lit(written.get["rows"]).cast("long").alias("rows_written"),
+            cols.alias("money_columns")))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -84,8 +87,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resumable_load(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                   progress: str, files_per_batch: int | None = None,
-                   name_glob: str | None = None) -> DataFrame:
+                   progress: str, files_per_batch: int | None = None) -> DataFrame:
     """Load transactions in committed batches; rerun after a stop to resume.
 
     Progress (which batches are committed) lives in ``progress``; committed
@@ -93,8 +95,7 @@ def resumable_load(spark: SparkSession, source: str, schema: T.StructType, targe
     written again.
     """
     streams.append_stream(spark, source, schema, target, progress,
-                          transform=parse_amount_symbol_only, files_per_batch=files_per_batch,
-                          name_glob=name_glob)
+                          transform=parse_amount_symbol_only, files_per_batch=files_per_batch)
     return read_table(spark, target)
 
 
@@ -106,14 +107,29 @@ def _txn_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/card_txns.parquet"
 
 
-# Streams watch the table folder and pick the transaction file by name.
-TXN_FILES = "card_txns.parquet"
+# Files that one committed batch of a load reads at most.
+FILES_PER_BATCH = 100
+
+
+def _stream_source(folder: str) -> str:
+    """A pattern for the transaction table, be it one file or a folder of part files."""
+    return f"{folder.rstrip('/')}/card_txns.parque[t]"
+
+
+def _stream_root(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a streaming job keeps the results and the progress for an input folder.
+
+    It is the same in every run, so a job that was stopped goes on where it was.
+    """
+    return f"{shared_root(spark)}/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:20]}"
 
 
-def resume_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_work_dir(spark, "resume_load")
-    return resumable_load(spark, folder, _txn_schema(spark, folder),
-                          f"{root}/transactions", f"{root}/_progress", name_glob=TXN_FILES)
+def resume_transaction_load(spark: SparkSession, folder: str,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Load transactions in batches; a later call goes on after the last committed one."""
+    root = _stream_root(spark, "resume_load", folder)
+    return resumable_load(spark, _stream_source(folder), _txn_schema(spark, folder),
+                          f"{root}/transactions", f"{root}/_progress", files_per_batch)
 
 
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,27 +154,31 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, _txn_source(folder))
 
 
-def stream_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_work_dir(spark, "stream_load")
-    streams.load_stream(spark, folder, _txn_schema(spark, folder),
-                        f"{root}/transactions", f"{root}/_progress", name_glob=TXN_FILES)
+def stream_transaction_load(spark: SparkSession, folder: str,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    root = _stream_root(spark, "stream_load", folder)
+    streams.load_stream(spark, _stream_source(folder), _txn_schema(spark, folder),
+                        f"{root}/transactions", f"{root}/_progress", files_per_batch)
     return read_table(spark, f"{root}/transactions")
 
 
-def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    root = new_work_dir(spark, "stream_daily")
-    streams.daily_totals_stream(spark, folder, _txn_schema(spark, folder),
-                                f"{root}/daily", f"{root}/_progress", name_glob=TXN_FILES)
+def stream_daily_totals(spark: SparkSession, folder: str,
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    root = _stream_root(spark, "stream_daily", folder)
+    streams.daily_totals_stream(spark, _stream_source(folder), _txn_schema(spark, folder),
+                                f"{root}/daily", f"{root}/_progress", files_per_batch=files_per_batch)
     return read_table(spark, f"{root}/daily")
 
 
-def stream_fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    pipeline, _, _ = _trees(spark, fitted_model(spark, folder, TRAIN_SAMPLE))
-    root = new_work_dir(spark, "stream_scores")
-    streams.scoring_stream(spark, folder, _txn_schema(spark, folder),
+def stream_fraud_scoring(spark: SparkSession, folder: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    model = fitted_model(spark, folder, TRAIN_SAMPLE)
+    pipeline, _, _ = _trees(spark, model)
+    root = _stream_root(spark, f"stream_scores/{model.rsplit('/', 1)[-1]}", folder)
+    streams.scoring_stream(spark, _stream_source(folder), _txn_schema(spark, folder),
                            f"{root}/scores", f"{root}/_progress", pipeline,
                            inputs.holders(spark, folder), inputs.cards(spark, folder),
-                           inputs.codes(spark, folder), name_glob=TXN_FILES)
+                           inputs.codes(spark, folder), files_per_batch)
     return read_table(spark, f"{root}/scores")
 
 

@@ -69,15 +69,11 @@ def prepare(spark: SparkSession, folder: str, sample: int | None = None,
     return Prepared(table, vocab, feats)
 
 
-def _distinct_rows(spark: SparkSession, folder: str) -> int:
-    return inputs.txns(spark, folder).select(KEY).distinct().count()
-
-
 def model_dir(spark: SparkSession, folder: str, sample: int | None) -> str:
     """Where the model for these inputs and parameters lives."""
-    if sample is not None and sample >= _distinct_rows(spark, folder):
+    if sample is not None and sample >= inputs.txns(spark, folder).count():
         sample = None
-    tag = repr((folder, input_signature(folder, inputs.TABLES), sample, sorted(MODEL_PARAMS.items())))
+    tag = repr((folder, input_signature(spark, folder, inputs.TABLES), sample, sorted(MODEL_PARAMS.items())))
     return f"{shared_root(spark)}/models/{hashlib.sha1(tag.encode()).hexdigest()[:20]}"
 
 
@@ -97,12 +93,15 @@ def fitted_model(spark: SparkSession, folder: str, sample: int | None) -> str:
     prep = prepare(spark, folder, sample)
     n_rows, n_cols = prep.table.count(), len(NUMERIC_FEATURES) + sum(
         len(lv) for _, lv in prep.vocab.levels) + 1
-    print(f"dataset shape after encoding: ({n_rows}, {n_cols})")
     train_rows = prep.features.where(F.col("split") == "train").drop("split")
     balanced = oversampling.smote(train_rows, KEY, "label", k=5, seed=SEED).checkpoint()
     before = {r["label"]: r["count"] for r in train_rows.groupBy("label").count().collect()}
     after = {r["label"]: r["count"] for r in balanced.groupBy("label").count().collect()}
-    print(f"fraud rows before oversampling: {before.get(1, 0)}, after: {after.get(1, 0)}")
+    lines = [f"dataset shape after encoding: ({n_rows}, {n_cols})",
+             f"training rows before oversampling: {before.get(0, 0)} non-fraud, {before.get(1, 0)} fraud",
+             f"training rows after oversampling: {after.get(0, 0)} non-fraud, {after.get(1, 0)} fraud"]
+    spark.createDataFrame([("\n".join(lines),)], "lines string").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/training_lines")
     fit = gbt.train(balanced, **MODEL_PARAMS)
     acc = gbt.predict(fit, balanced).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()["a"]
@@ -238,7 +237,12 @@ def _report(spark: SparkSession, folder: str, split: str, sample: int | None) ->
 
 
 def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Sample 150,000 rows, prepare, split, balance, train and report on validation."""
+    """Sample 150,000 rows, prepare, split, balance, train and report on validation.
+
+    Prints the table's shape and the class counts, also when a saved model is used again.
+    """
+    path = fitted_model(spark, folder, TRAIN_SAMPLE)
+    print(spark.read.parquet(f"{path}/training_lines").first()["lines"])
     return _report(spark, folder, "validation", TRAIN_SAMPLE)
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job needs for large inputs: adaptive execution re-plans joins
 # from runtime sizes (broadcasting only sides measured below the threshold)
@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -45,8 +47,6 @@ def with_row_position(df: DataFrame, name: str = "row_pos") -> DataFrame:
     Uses the file metadata of a file scan (file path and row index), so the
     order does not depend on how the files were split into partitions.
     """
-    from pyspark.sql import functions as F
-
     return df.withColumn(
         name,
         F.struct(F.col("_metadata.file_path").alias("file"),
@@ -57,12 +57,14 @@ def with_row_position(df: DataFrame, name: str = "row_pos") -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The folder shared by all executors for checkpoints and work tables.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one; otherwise a
-    folder beside the SQL warehouse.  The folder is also registered as the
+    It is ``spark.checkpoint.dir`` when the cluster names one; in local mode it
+    may also be a folder in the SQL warehouse.  The folder is also registered as the
     checkpoint directory when none is set, so ``DataFrame.checkpoint`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_fraudlens_work"
     if spark.sparkContext.getCheckpointDir() is None:
@@ -75,24 +77,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
+def input_signature(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A short fingerprint of input files: their paths, lengths and modification times.
 
-def input_signature(folder: str, names: list[str]) -> str:
-    """A short fingerprint of input files (names, sizes, modification times)."""
-    import hashlib
-
-    h = hashlib.sha1()
-    for name in names:
-        p = local_path(f"{folder.rstrip('/')}/{name}.parquet")
-        h.update(p.encode())
-        if os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
+    Spark lists the files, on any file system, without reading their content.
+    """
+    files = spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{name}.parquet" for name in names])
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
+    return f"{count}-{(marks or 0) & (2**64 - 1):016x}"

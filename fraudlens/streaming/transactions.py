@@ -3,9 +3,10 @@
 Each job reads a folder of transaction files as a stream, keeps its progress
 (offsets, commits and state) in a checkpoint folder and writes through an
 exactly-once sink, so a stopped job restarted on the same checkpoint neither
-loses nor repeats rows.  Re-delivered transactions are dropped with state
-bounded by a watermark on arrival time: copies are identical, so a copy
-arrives with the same ``loaded_at`` as the original.
+loses nor repeats rows.  Files may come in any order, so re-delivered
+transactions are dropped by the keys seen so far, without a time limit: that
+state grows with the number of transactions and belongs in the RocksDB store,
+which keeps it on disk (see ``RECOMMENDED_CONF``).
 """
 
 from __future__ import annotations
@@ -19,34 +20,19 @@ from pyspark.sql import types as T
 from fraudlens.functions.money import parse_money
 from fraudlens.operators.warehouse import enrich
 
-# How far behind the newest arrival a re-delivered copy may still show up.
-REDELIVERY_WINDOW = "7 days"
-
 
 def arriving(spark: SparkSession, source: str, schema: T.StructType,
-             files_per_batch: int | None = None, name_glob: str | None = None) -> DataFrame:
-    """Parquet files in the folder ``source`` as a stream of rows.
-
-    ``name_glob`` keeps only files whose names match (for a folder that
-    holds other tables too).
-    """
+             files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files that ``source`` (a folder or a pattern) names, as a stream of rows."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source)
 
 
-def without_redelivery(stream: DataFrame, key: str = "transaction_id",
-                       arrival: str = "loaded_at", window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop rows whose key was already seen, in this or an earlier batch.
-
-    The watermark runs on the arrival time read as a session-zone timestamp.
-    """
-    with_time = stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-    return (with_time.withWatermark("_arrival", window)
-                     .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
+def without_redelivery(stream: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Drop rows whose key was already seen, in this or any earlier batch."""
+    return stream.dropDuplicates([key])
 
 
 def _run(writer, checkpoint: str):
@@ -56,23 +42,23 @@ def _run(writer, checkpoint: str):
 
 
 def load_stream(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                checkpoint: str, files_per_batch: int | None = None, name_glob: str | None = None) -> None:
+                checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append distinct arriving transactions, amount parsed, to ``target``."""
-    rows = without_redelivery(arriving(spark, source, schema, files_per_batch, name_glob))
+    rows = without_redelivery(arriving(spark, source, schema, files_per_batch))
     cleaned = rows.withColumn("amount", parse_money("amount"))
     _run(cleaned.writeStream.format("parquet").option("path", target).outputMode("append"),
          checkpoint)
 
 
 def append_stream(spark: SparkSession, source: str, schema: T.StructType, target: str,
-                  checkpoint: str, transform=None, files_per_batch: int | None = None, name_glob: str | None = None) -> None:
+                  checkpoint: str, transform=None, files_per_batch: int | None = None) -> None:
     """Append every arriving row (repeats kept) to ``target``, exactly once.
 
     The file sink records each committed batch in its log; a batch cut short
     leaves files that readers of the table ignore, and a restart rewrites
     it.  Committed batches are never replayed.
     """
-    rows = arriving(spark, source, schema, files_per_batch, name_glob)
+    rows = arriving(spark, source, schema, files_per_batch)
     if transform is not None:
         rows = transform(rows)
     _run(rows.writeStream.format("parquet").option("path", target).outputMode("append"),
@@ -81,7 +67,7 @@ def append_stream(spark: SparkSession, source: str, schema: T.StructType, target
 
 def daily_totals_stream(spark: SparkSession, source: str, schema: T.StructType, target: str,
                         checkpoint: str, late_days: int = 7,
-                        files_per_batch: int | None = None, name_glob: str | None = None) -> None:
+                        files_per_batch: int | None = None) -> None:
     """Per-day count and amount, accepting rows up to ``late_days`` late.
 
     A row counts for the calendar day of its transaction when it arrives
@@ -89,7 +75,7 @@ def daily_totals_stream(spark: SparkSession, source: str, schema: T.StructType,
     counted in ``n_late`` only.  The result has one row per calendar day, so
     the full table is rewritten after every batch.
     """
-    rows = without_redelivery(arriving(spark, source, schema, files_per_batch, name_glob))
+    rows = without_redelivery(arriving(spark, source, schema, files_per_batch))
     day = F.to_date("transaction_date")
     deadline = F.to_timestamp_ntz(F.date_add(day, late_days + 1))
     tagged = rows.select(day.alias("day"), (F.col("loaded_at") >= deadline).alias("late"),
@@ -108,9 +94,9 @@ def daily_totals_stream(spark: SparkSession, source: str, schema: T.StructType,
 def scoring_stream(spark: SparkSession, source: str, schema: T.StructType, target: str,
                    checkpoint: str, pipeline: PipelineModel, holders: DataFrame,
                    cards: DataFrame, codes: DataFrame,
-                   files_per_batch: int | None = None, name_glob: str | None = None) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Score each distinct arriving transaction with a saved model."""
-    rows = without_redelivery(arriving(spark, source, schema, files_per_batch, name_glob))
+    rows = without_redelivery(arriving(spark, source, schema, files_per_batch))
     enriched = enrich(rows.select("transaction_id", "transaction_date", "client_id", "card_id",
                                   "merchant_id", "merchant_city", "merchant_state", "amount",
                                   "use_chip", "mcc", "loaded_at"), holders, cards, codes)

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fraudlens.plans import loads
 from fraudlens.plans.loads import resumable_load
 from fraudlens.streaming import transactions as streams
 
@@ -55,3 +56,29 @@ def test_daily_totals_late_rule(spark, scratch_dir):
     got = {r.day.day: (r.n, r.total_amount, r.n_late) for r in spark.read.parquet(f"{scratch_dir}/daily").collect()}
     # day 1 ends at midnight; rows loaded up to 7 days after that count
     assert got == {1: (2, 20.0, 1), 2: (1, None, 0)}
+
+
+def test_out_of_order_files_and_restarts_lose_nothing(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.001/card_txns.parquet"
+    txns = spark.read.parquet(source)
+    part = F.pmod(F.xxhash64("transaction_id"), F.lit(4))
+    first = f"{scratch_dir}/tables"
+    for i in range(4):  # each file holds arrivals of the whole period
+        txns.where(part == i).coalesce(1).write.mode("append").parquet(f"{first}/card_txns.parquet")
+    distinct = txns.distinct().count()
+    assert loads.stream_transaction_load(spark, first, files_per_batch=1).count() == distinct
+    days = loads.stream_daily_totals(spark, first, files_per_batch=1)
+    assert days.selectExpr("sum(n + n_late)").first()[0] == distinct
+    one = f"{data_dir}/sf0.001"
+    assert sorted(days.select("day", "n", "n_late").collect()) == sorted(
+        loads.stream_daily_totals(spark, one).select("day", "n", "n_late").collect())
+
+
+def test_second_call_resumes_the_load(spark, data_dir, scratch_dir):
+    txns = spark.read.parquet(f"{data_dir}/sf0.001/card_txns.parquet")
+    folder = f"{scratch_dir}/tables"
+    early = F.col("transaction_id") % 2 == 0
+    txns.where(early).coalesce(1).write.parquet(f"{folder}/card_txns.parquet")
+    assert loads.resume_transaction_load(spark, folder).count() == txns.where(early).count()
+    txns.where(~early).coalesce(1).write.mode("append").parquet(f"{folder}/card_txns.parquet")
+    assert loads.resume_transaction_load(spark, folder).count() == txns.count()
