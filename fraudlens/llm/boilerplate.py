@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.llm.frames import stored
+
 RATIO = 0.1
 MIN_PAGES = 10
 
@@ -31,9 +33,10 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO
     counts = (pages.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     # A host has at most (lines of a page on average) / ratio such lines.
-    common = (counts.join(totals, counts["host"].eqNullSafe(totals["host"]))
+    # Stored, its size is known, and the texts are only shuffled if it is large.
+    common = stored(counts.join(totals, counts["host"].eqNullSafe(totals["host"]))
               .where(F.col("n") > ratio * F.col("pages"))
-              .groupBy(counts["host"].alias("_host")).agg(F.collect_set("line").alias("_common")))
+              .groupBy(counts["host"].alias("_host")).agg(F.collect_set("line").alias("_common")), "boilerplate")
     marked = docs.join(common, docs[host].eqNullSafe(common["_host"]), "left")
     kept = F.filter(line, lambda x: (F.trim(x) == "") | ~F.array_contains("_common", F.xxhash64(F.trim(x))))
     changed = F.col("_common").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
