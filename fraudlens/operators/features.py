@@ -76,10 +76,10 @@ def feature_columns(vocab: Vocabulary, numeric=NUMERIC_FEATURES) -> list[Column]
 
 
 def assemble(df: DataFrame, vocab: Vocabulary, label: str = "is_fraud",
-             key: str = "transaction_id", numeric=NUMERIC_FEATURES) -> DataFrame:
-    """(key, label, features array<double>) with one fixed vector layout."""
+             key: str = "transaction_id", numeric=NUMERIC_FEATURES, carried=()) -> DataFrame:
+    """(key, label, features array<double>) with one fixed vector layout, and the ``carried`` columns."""
     return df.select(key, F.col(label).cast("int").alias("label"),
-                     F.array(*feature_columns(vocab, numeric)).alias("features"))
+                     F.array(*feature_columns(vocab, numeric)).alias("features"), *carried)
 
 
 def one_hot_sparse(df: DataFrame, vocab: Vocabulary, key: str = "transaction_id") -> DataFrame:

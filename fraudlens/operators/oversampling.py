@@ -6,10 +6,8 @@ minority rows (Euclidean over the features, ties by smaller key), and one u
 in [0, 1) for every feature.  Features whose training values are all whole
 numbers are truncated toward zero afterwards.
 
-The exact neighbour search is a blocked brute force: pairs of row blocks are
-tasks that compute distances with NumPy and emit only each row's k best, so
-no task holds more than two blocks and pairs are never materialised as rows.
-Its work is quadratic in the minority size.  The approximate variant sorts the
+The exact neighbour search sorts the rows into boxes and compares a row only with
+boxes that can hold one of its neighbours.  The approximate variant sorts the
 rows along several random projections and compares each row only with a
 fixed window of rows around it in each order, so its work is linear.
 
@@ -19,6 +17,8 @@ partitioning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,22 +60,12 @@ def _projection_ranks(proj: DataFrame, key: str, buckets: int = 256) -> DataFram
                   .drop("bkt", "off", "q"))
 
 
-# Broadcast the class's feature table for the neighbour join when it is
-# at most this large (rows * (features + 3) * 8 bytes); shuffle it otherwise.
-BROADCAST_BYTES = 64 << 20
-
-
-def _attach_features(nn: DataFrame, ranked: DataFrame, key: str, total: int,
-                     n_feat: int) -> DataFrame:
-    """(key, features, neighbours) from rank-level neighbour keys."""
-    feats = ranked.select(F.col(key).alias("kz"), F.col("features").alias("fz"))
-    if total * (n_feat + 3) * 8 <= BROADCAST_BYTES:
-        feats = F.broadcast(feats)
+def _attach_features(nn: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """(r, found): the neighbours ``nn`` of each ``r`` in order, with keys ``kz`` and features ``fz``."""
+    feats = points.select(F.col(key).cast("long").alias("kz"), F.col("features").alias("fz"))
     long = nn.select("r", F.posexplode("nn").alias("j", "e")).select("r", "j", F.col("e.kz").alias("kz"))
-    grouped = (long.join(feats, "kz").groupBy("r")
-                   .agg(F.sort_array(F.collect_list(F.struct("j", "fz"))).alias("l")))
-    own = ranked.select(F.col("rank").alias("r"), key, "features")
-    return own.join(grouped, "r").select(key, "features", F.col("l.fz").alias("neighbours"))
+    return (long.join(feats, "kz").groupBy("r")
+                .agg(F.sort_array(F.collect_list(F.struct("j", "kz", "fz"))).alias("found")))
 
 
 def _block_top_k(k: int):
@@ -93,23 +83,17 @@ def _block_top_k(k: int):
         # references in key order, so a stable sort on distance breaks ties by key
         by_key = np.argsort(rk, kind="stable")
         rx, rk = rx[by_key], rk[by_key]
-        out_q, out_d, out_k = [], [], []
+        out_d, out_k = [], []
         qx_all = np.stack(q["features"].to_numpy()).astype(np.float64)
-        qk_all = q["k"].to_numpy(np.int64)
-        step = max(1, 4_000_000 // max(1, rx.shape[0] * rx.shape[1]))
-        m = min(k, len(rk))
-        for s0 in range(0, len(qk_all), step):
-            qx, qk = qx_all[s0:s0 + step], qk_all[s0:s0 + step]
-            d = ((qx[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
-            d[qk[:, None] == rk[None, :]] = np.inf  # a row is not its own neighbour
-            order = np.argsort(d, axis=1, kind="stable")[:, :m]
-            best = np.take_along_axis(d, order, axis=1)
-            found = np.isfinite(best)
-            out_q.append(np.broadcast_to(qk[:, None], best.shape)[found])
-            out_d.append(best[found])
-            out_k.append(rk[order][found])
-        out_q, out_d, out_k = (np.concatenate(v) for v in (out_q, out_d, out_k))
-        return pd.DataFrame({"qk": out_q, "d": out_d, "kz": out_k})
+        step = max(1, 4_000_000 // (rx.shape[0] * rx.shape[1]))
+        for s0 in range(0, len(qx_all), step):
+            d = ((qx_all[s0:s0 + step, None, :] - rx[None, :, :]) ** 2).sum(axis=2)
+            order = np.argsort(d, axis=1, kind="stable")[:, :k]
+            out_d.append(np.take_along_axis(d, order, axis=1))
+            out_k.append(rk[order])
+        d, kz = np.concatenate(out_d), np.concatenate(out_k)
+        return pd.DataFrame({"qk": np.repeat(q["k"].to_numpy(np.int64), d.shape[1]), "d": d.ravel(),
+                             "kz": kz.ravel()})
 
     return run
 
@@ -144,37 +128,120 @@ def _window_top_k(k: int, width: int):
     return run
 
 
+# The class is cut into at most BOX_SLICES ** 3 boxes, so their bounds always fit in
+# every task; bounds are kept for the BOUNDED_FEATURES features of largest spread.
+BOX_SLICES = 16
+BOUNDED_FEATURES = 6
+
+
+def _distinct_vectors(points: DataFrame, key: str, n: int) -> DataFrame:
+    """(v, features, keys): each distinct vector with its ``n`` smallest keys; ``v`` is the first.
+
+    Keys are reduced in salted groups first, so a vector of very many rows needs no large group.
+    """
+    def least(keys: Column) -> Column:
+        return F.slice(F.sort_array(keys), 1, n).alias("keys")
+
+    salted = points.select("features", F.col(key).cast("long").alias("k"),
+                           F.pmod(F.xxhash64(key), F.lit(256)).alias("salt"))
+    return (salted.groupBy("features", "salt").agg(least(F.collect_list("k")))
+                  .groupBy("features").agg(least(F.flatten(F.collect_list("keys"))))
+                  .select(F.col("keys")[0].alias("v"), "features", "keys"))
+
+
+def _boxed(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, list[int]]:
+    """Add ``box``: slices of about equal counts along the three widest features in turn.
+
+    Also returns the widest features.
+    """
+    n_feat = len(vectors.first()["features"])
+    count, *spread = vectors.agg(
+        F.count(F.lit(1)), *[F.stddev_pop(F.col("features")[i]) for i in range(n_feat)]).first()
+    widest = sorted(range(n_feat), key=lambda i: -(spread[i] or 0.0))[:BOUNDED_FEATURES]
+    slices = min(BOX_SLICES, math.ceil((count / block_rows) ** (1 / 3)))
+    boxed = vectors.withColumn("box", F.lit(0))
+    for i in widest[:3] if slices > 1 else []:
+        value = F.col("features")[i]
+        shares = F.array(*[F.lit(s / slices) for s in range(1, slices)])
+        edges = boxed.groupBy("box").agg(F.percentile_approx(value, shares, 1000).alias("edges"))
+        place = F.size(F.filter("edges", lambda e, x=value: e < x))
+        boxed = boxed.join(edges, "box").withColumn("box", F.col("box") * slices + place).drop("edges")
+    return boxed, widest
+
+
+def _search(queries: DataFrame, references: DataFrame, k: int) -> DataFrame:
+    """The k best references of block ``rb`` for each row of ``queries(qb, rb, k, features)``."""
+    pairs = queries.select("qb", "rb").distinct()
+    refs = references.withColumnRenamed("block", "rb").join(pairs, "rb")
+    both = [rows.select("qb", "rb", F.lit(role).alias("role"), "k", "features")
+            for role, rows in enumerate((queries, refs))]
+    return both[0].unionByName(both[1]).groupBy("qb", "rb").applyInPandas(
+        _block_top_k(k), "qk long, d double, kz long")
+
+
+def _near_boxes(rows: DataFrame, bounds: list, widest: list[int]) -> DataFrame:
+    """(qb, k, features, box, parts) for every box that may hold a point within a row's ``limit``."""
+    import numpy as np
+    import pandas as pd
+
+    boxes, parts = (np.array([r[c] for r in bounds]) for c in ("box", "parts"))
+    low, high = (np.array([r[c] for r in bounds], dtype=np.float64) for c in ("low", "high"))
+
+    def near(batches):
+        for whole in batches:
+            for start in range(0, len(whole), 128):
+                pdf = whole.iloc[start:start + 128]
+                x = np.stack(pdf["features"].to_numpy())[:, None, widest]
+                gap = np.maximum(np.maximum(low - x, x - high), 0.0)
+                # a little less than the distance to the box, as sums are rounded
+                least = (gap ** 2).sum(axis=2) * (1 - 1e-9)
+                row, box = np.nonzero(least <= pdf["limit"].to_numpy()[:, None])
+                yield pd.DataFrame({"qb": pdf["block"].to_numpy()[row], "k": pdf["v"].to_numpy()[row],
+                                    "features": pdf["features"].to_numpy()[row], "box": boxes[box],
+                                    "parts": parts[box]})
+
+    return rows.select("block", "v", "features", "limit").mapInPandas(
+        near, "qb long, k long, features array<double>, box int, parts int")
+
+
 def exact_neighbours(points: DataFrame, key: str, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """(key, features, neighbours) with the k nearest other rows' features.
 
-    Exact brute force in blocks: rows are hashed into B blocks of about
-    ``block_rows``; every (query block, reference block) pair is one task that
-    computes its distances with NumPy and emits only each query row's k best,
-    and a final group-by keeps the k best of the B candidates lists.  Memory
-    per task is bounded by two blocks; the work is quadratic in the class
-    size, so the approximate search is the choice for very large classes.
-    Ties in distance go to the smaller key.
+    Equal vectors are searched once.  Vectors are dealt to boxes of near ones, and boxes of
+    more than ``block_rows`` to several blocks.  Each vector is compared with its own block
+    first, then only with blocks whose box is no farther than its k-th neighbour so far.
+    A task holds two blocks at most.  Ties in distance go to the smaller key.
     """
     total = points.count()
     if total <= k:
         raise ValueError(f"need more than {k} minority rows, found {total}")
-    n_feat = len(points.first()["features"])
-    blocks = max(1, -(-total // block_rows))
-    base = points.select(F.col(key).cast("long").alias("k"), "features",
-                         F.floor(uniform_hash(key, 0, "block") * blocks).cast("int").alias("b"))
-    # each row is a query in (its block, every block) and a reference in
-    # (every block, its block)
-    every = base.withColumn("o", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    queries = every.select(F.col("b").alias("qb"), F.col("o").alias("rb"), F.lit(0).alias("role"),
-                           "k", "features")
-    refs = every.select(F.col("o").alias("qb"), F.col("b").alias("rb"), F.lit(1).alias("role"),
-                        "k", "features")
-    best = (queries.unionByName(refs).groupBy("qb", "rb")
-                   .applyInPandas(_block_top_k(k), "qk long, d double, kz long"))
-    nn = best.groupBy("qk").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k).alias("nn"))
-    by_key = points.select(key, "features").withColumn("rank", F.col(key))
-    return _attach_features(nn.withColumnRenamed("qk", "r"), by_key, key, total, n_feat)
+    # Of equal vectors only the first k + 1 rows can be neighbours; one may be the row itself.
+    boxed, widest = _boxed(_materialized(_distinct_vectors(points, key, k + 1)), block_rows)
+    boxed = _materialized(boxed)
+    ends = [F.array(*[end(F.col("features")[i]) for i in widest]).alias(name)
+            for name, end in (("low", F.min), ("high", F.max))]
+    bounds = boxed.groupBy("box").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("parts"), *ends)
+
+    def block(part: Column) -> Column:
+        return F.col("box").cast("long") * (1 << 32) + part
+
+    blocks = boxed.join(F.broadcast(bounds.select("box", "parts")), "box").withColumn(
+        "block", block(F.pmod(F.xxhash64("v"), F.col("parts"))))
+    references = blocks.select("block", F.explode("keys").alias("k"), "features")
+    own = _materialized(_search(blocks.select(
+        F.col("block").alias("qb"), F.col("block").alias("rb"), F.col("v").alias("k"), "features"), references, k + 1))
+    limits = own.groupBy(F.col("qk").alias("v")).agg(
+        F.when(F.count(F.lit(1)) > k, F.max("d")).otherwise(F.lit(float("inf"))).alias("limit"))
+    further = _near_boxes(blocks.join(limits, "v"), bounds.collect(), widest)
+    further = further.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    further = further.withColumn("rb", block(F.col("part"))).where(F.col("rb") != F.col("qb"))
+    best = own.unionByName(_search(further, references, k + 1))
+    nn = best.groupBy(F.col("qk").alias("r")).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("d", "kz"))), 1, k + 1).alias("nn"))
+    found = _attach_features(nn, points, key).join(boxed.select(F.col("v").alias("r"), "features"), "r")
+    others = F.slice(F.filter("found", lambda e: e["kz"] != F.col(key)), 1, k)
+    return points.select(key, "features").join(found, "features").select(
+        key, "features", others["fz"].alias("neighbours"))
 
 
 def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections: int = 8,
@@ -227,8 +294,9 @@ def approximate_neighbours(points: DataFrame, key: str, k: int = 5, projections:
     # the same pair can come from several projections
     nn = best.groupBy(F.col("qk").alias("kx")).agg(F.slice(
         F.sort_array(F.array_distinct(F.collect_list(F.struct("d", "kz")))), 1, k).alias("nn"))
-    by_key = points.select(key, "features").withColumn("rank", F.col(key))
-    return _attach_features(nn.withColumnRenamed("kx", "r"), by_key, key, total, n_feat)
+    found = _attach_features(nn.withColumnRenamed("kx", "r"), points, key)
+    return points.select(key, "features").join(found, F.col(key) == F.col("r")).select(
+        key, "features", F.col("found.fz").alias("neighbours"))
 
 
 def whole_number_mask(df: DataFrame, n_feat: int) -> list[bool]:
@@ -301,8 +369,7 @@ def neighbour_recall(points: DataFrame, key: str, k: int = 5, **approximate) ->
     feature vectors, so an equally distant copy of a neighbour counts as found.
     Returns one row: rows, k, exact (distinct exact neighbours summed over
     rows), found, recall and rows_complete (rows whose every exact neighbour
-    was found).  The exact side is quadratic in the row count: the report is
-    meant for choosing the search on a class or a sample of it.
+    was found).
     """
     points = _materialized(points.select(key, "features"))
     exact = exact_neighbours(points, key, k).select(key, F.array_distinct("neighbours").alias("e"))

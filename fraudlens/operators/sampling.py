@@ -43,9 +43,9 @@ def sample_n(df: DataFrame, n: int | None, key: str, seed: int = 42,
     kept, so every subset of size n is equally likely.  A histogram of u
     (one aggregation pass, ``buckets`` counts to the driver) finds the bucket
     where the running count reaches n; while that bucket holds more than
-    ``max(n, max_ranked)`` rows the search zooms into it with another pass.
-    The final ordering then sees at most n plus one bucket of rows, however
-    large the input.  ``n=None`` keeps every row.
+    ``max_ranked`` rows the search zooms into it with another pass.
+    Rows below that bucket are all chosen by a plain filter and stay where they
+    are; only rows of the bucket itself are ordered.  ``n=None`` keeps every row.
     """
     if n is None:
         return df
@@ -67,11 +67,12 @@ def sample_n(df: DataFrame, n: int | None, key: str, seed: int = 42,
                 cut, inside = b, c
                 break
             running += c
-        if inside <= max(n, max_ranked) or width <= 1e-15:
+        if inside <= max_ranked or width <= 1e-15:
             bucket = F.floor((F.col("_u") - F.lit(lo)) / F.lit(width))
-            keep = (F.col("_u") < F.lit(lo)) | ((F.col("_u") < F.lit(hi)) & (bucket <= F.lit(cut)))
-            chosen = tagged.where(keep).orderBy("_u", key).limit(n)
-            return chosen.drop("_u")
+            zoomed = (F.col("_u") >= F.lit(lo)) & (F.col("_u") < F.lit(hi))
+            below_cut = tagged.where((F.col("_u") < F.lit(lo)) | (zoomed & (bucket < F.lit(cut))))
+            at_cut = tagged.where(zoomed & (bucket == F.lit(cut))).orderBy("_u", key).limit(n - running)
+            return below_cut.unionByName(at_cut).drop("_u")
         below, lo, hi = running, lo + cut * width, lo + (cut + 1) * width
 
 

@@ -221,6 +221,18 @@ FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1
 """
 
 
+def load_csv(spark: SparkSession, path: str, target: str, replace: bool = False) -> DataFrame:
+    """Load headed CSV files into a named table or folder, with money columns as numbers.
+
+    Rows are appended unless ``replace`` is set; a malformed amount becomes null.
+    """
+    from fraudlens.sources.files import read_csv
+
+    rows, _ = cleaning.auto_clean_money(read_csv(spark, path, multi_line=True), strict=False)
+    (replace_table if replace else append_table)(rows, target)
+    return read_table(spark, target)
+
+
 def load_label_document(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Replace the labels table from JSON documents {"target": {key: label}}.
 

@@ -65,8 +65,7 @@ def prepare(spark: SparkSession, folder: str, sample: int | None = None,
     table = stratified_split(filled(spark, folder, sample), "is_fraud", KEY, seed=SEED).checkpoint()
     source = table.where(F.col("split") == "train") if train_only_vocabulary else table
     vocab = fit_vocabulary(source)
-    feats = assemble(table, vocab).join(table.select(KEY, "split"), KEY)
-    return Prepared(table, vocab, feats)
+    return Prepared(table, vocab, assemble(table, vocab, carried=["split"]))
 
 
 def model_dir(spark: SparkSession, folder: str, sample: int | None) -> str:
@@ -259,12 +258,13 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Profile, train, evaluate and explain on a 1,000,000-row sample.
 
-    Returns one long table (section, item, value): view shape, correlations
-    with the label, validation confusion matrix and report, and the top ten
+    Returns one long table (section, item, value): view shape, histogram and density of
+    the amounts, correlations with the label, validation confusion matrix and report, and the top ten
     feature importances; the model stays saved for later scoring.
     """
-    view = inputs.view(spark, folder)
-    sampled = sample_n(view, ANALYSIS_SAMPLE, KEY, SEED, "sample")
+    shared_root(spark)
+    view = inputs.view(spark, folder).select(KEY, *NUMERIC_COLUMNS)
+    sampled = sample_n(view, ANALYSIS_SAMPLE, KEY, SEED, "sample").checkpoint()
     path = fitted_model(spark, folder, ANALYSIS_SAMPLE)
     _, trees, vocab = _trees(spark, path)
     prep = prepare(spark, folder, ANALYSIS_SAMPLE)
@@ -274,6 +274,12 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("r").alias("value")))
     shape = sampled.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("shape").alias("section"), F.lit("rows").alias("item"), "value")
+    hist = profiling.histogram(sampled, "amount", 50).select(
+        F.lit("amount_histogram").alias("section"), F.format_string("%.2f to %.2f", "bin_lo", "bin_hi").alias("item"),
+        F.col("n").cast("double").alias("value"))
+    curve = profiling.density(sampled, "amount", 200, 50).select(
+        F.lit("amount_density").alias("section"), F.format_string("%.2f", "x").alias("item"),
+        F.col("density").alias("value"))
     cm = metrics.confusion_matrix(scored, "label", "prediction").select(
         F.lit("confusion_matrix").alias("section"),
         F.concat_ws(">", F.col("actual").cast("string"), F.col("predicted").cast("string")).alias("item"),
@@ -284,7 +290,7 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
                  [F.desc("importance"), F.asc("position")], 10).select(
         F.lit("top_importance").alias("section"), F.col("feature").alias("item"),
         F.col("importance").alias("value"))
-    return shape.unionByName(corr).unionByName(cm).unionByName(rep).unionByName(imp)
+    return shape.unionByName(hist).unionByName(curve).unionByName(corr).unionByName(cm).unionByName(rep).unionByName(imp)
 
 
 # ---- reference SQL ------------------------------------------------------------

@@ -23,6 +23,11 @@ def test_sample_zooming_gives_the_same_rows(spark):
     assert {r[0] for r in zoomed.select("transaction_id").collect()} == plain
 
 
+def test_sample_stays_in_several_partitions(spark):
+    sample = sample_n(keyed(spark, 5000).repartition(6), 700, "transaction_id")
+    assert sample.groupBy(F.spark_partition_id()).count().count() >= 6
+
+
 def test_sample_larger_than_rows_keeps_all(spark):
     df = keyed(spark, 50)
     assert sample_n(df, 500, "transaction_id").count() == 50

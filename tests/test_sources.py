@@ -48,3 +48,16 @@ def test_append_and_replace(spark, scratch_dir):
     replace_table(df, f"{scratch_dir}/t2")
     replace_table(df, f"{scratch_dir}/t2")
     assert read_table(spark, f"{scratch_dir}/t2").count() == 10
+
+
+def test_csv_goes_to_a_named_table(spark, scratch_dir):
+    from fraudlens.plans.loads import load_csv
+
+    rows = [("1", "$1,234.50", "Two\nlines"), ("2", "$-7.00", None)]
+    frame = spark.createDataFrame(rows, "id string, amount string, city string")
+    frame.write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/in")
+    load_csv(spark, f"{scratch_dir}/in", "csv_amounts", replace=True)
+    load_csv(spark, f"{scratch_dir}/in", "csv_amounts")
+    got = spark.table("csv_amounts").distinct().orderBy("id").collect()
+    assert [tuple(r) for r in got] == [("1", 1234.5, "Two\nlines"), ("2", -7.0, None)]
+    assert spark.table("csv_amounts").count() == 4
