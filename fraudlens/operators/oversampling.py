@@ -164,7 +164,7 @@ def _boxed(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, list[int]]:
         value = F.col("features")[i]
         shares = F.array(*[F.lit(s / slices) for s in range(1, slices)])
         edges = boxed.groupBy("box").agg(F.percentile_approx(value, shares, 1000).alias("edges"))
-        place = F.size(F.filter("edges", lambda e, x=value: e < x))
+        place = F.size(F.filter("edges", lambda e: e < value))
         boxed = boxed.join(edges, "box").withColumn("box", F.col("box") * slices + place).drop("edges")
     return boxed, widest
 
