@@ -51,9 +51,9 @@ def quality_outliers(docs: DataFrame) -> DataFrame:
         "repeated_words": F.sqrt(F.col("n_repeat_words") / F.col("n_words"))})
     group = F.to_json(F.struct("lang", "source"))
     passed = rows.where("not base_failed").withColumn("own", group)
-    names = passed.groupBy("own", "lang").agg(F.count("*").alias("n")).select(
+    names = stored(passed.groupBy("own", "lang").agg(F.count("*").alias("n")).select(
         "own", F.when(F.col("n") >= SMALL_GROUP, F.col("own"))
-        .otherwise(F.to_json(F.struct("lang"))).alias("group"))
+        .otherwise(F.to_json(F.struct("lang"))).alias("group")), "outliers")
     points = stored(passed.join(names, "own").select("group", *COLUMNS), "outliers")
     estimates = _estimates(points)
     judged = (rows.withColumn("own", group).join(names, "own", "left").join(estimates, "group", "left")
@@ -95,7 +95,8 @@ def _estimates(points: DataFrame) -> DataFrame:
                        "outliers")
     for _ in range(STEPS):
         far = points.join(estimates, "group").withColumn("distance", _distance())
-        limit = far.groupBy("group").agg(F.percentile_approx("distance", NEARER, 1000).alias("limit"))
+        # Stored, its size is known, and the rows of a large group need no shuffle.
+        limit = stored(far.groupBy("group").agg(F.percentile_approx("distance", NEARER, 1000).alias("limit")), "outliers")
         near = far.join(limit, "group").where("distance <= limit")
         pairs = [(a, b) for i, a in enumerate(COLUMNS) for b in COLUMNS[i:]]
         moments = near.groupBy("group").agg(
