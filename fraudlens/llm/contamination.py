@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.frames import map_columns, stored
@@ -36,7 +36,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
     items = stored(map_columns(benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text"),
                                lambda c: _prints(c, "item_id", span, None, None),
                                f"item_id string, n_words long, prints array<{PRINT}>"), "contamination")
-    prints = items.select("item_id", F.inline("prints")).distinct()
+    # An item that repeats a passage has it once here, whatever the places.
+    prints = items.select("item_id", F.inline("prints")).drop("place").distinct()
     short = sorted(r["n_words"] for r in items.where(f"n_words between 1 and {span - 1}")
                    .select("n_words").distinct().collect())
     known = _filter(prints)
@@ -48,8 +49,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
     found = map_columns(met.select("row", "item_id", "place", "size", "words", "item_words"),
                         lambda c: _extended(c, span), "row long, item_id string, start int, end int")
     found = stored(found.distinct(), "contamination")
-    spans = found.select("row", "start", "end").distinct().groupBy("row").agg(
-        _merged(F.sort_array(F.collect_list(F.struct("start", "end")))).alias("spans"))
+    spans = _merged(found.select("row", "start", "end").distinct())
     names = found.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (rows.drop("prints").join(spans, "row", "left").join(names, "row", "left")
@@ -124,12 +124,11 @@ def _extended(columns: dict, span: int) -> dict:
             "start": start[kept].astype(np.int32), "end": end[kept].astype(np.int32)}
 
 
-def _merged(spans):
-    """Join overlapping ranges of a sorted list."""
-    def add(done, span):
-        last = F.element_at(done, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"]),
-                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
-                      ).otherwise(F.concat(done, F.array(span)))
-    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), add)
+def _merged(found: DataFrame) -> DataFrame:
+    """Join the overlapping and adjoining ranges of every row."""
+    order = Window.partitionBy("row").orderBy("start", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("start") > before, 1).otherwise(0)
+    numbered = found.withColumn("apart", apart).withColumn("number", F.sum("apart").over(order))
+    joined = numbered.groupBy("row", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
