@@ -233,18 +233,21 @@ def load_csv(spark: SparkSession, path: str, target: str, replace: bool = False)
     return read_table(spark, target)
 
 
-def load_label_document(spark: SparkSession, path: str, target: str) -> DataFrame:
+def load_label_document(spark: SparkSession, path: str, target: str, entry_lines: bool = False) -> DataFrame:
     """Replace the labels table from JSON documents {"target": {key: label}}.
 
     Keys and labels keep their text; a repeated key keeps its last label.  The
     documents are checked first, so a document without ``target`` fails the
-    load before anything is written.
+    load before anything is written.  With ``entry_lines`` the files are the parts of one
+    document with a line for each entry, and are parsed by many tasks.
     """
-    from fraudlens.sources.files import json_has_member, read_json_map
+    from fraudlens.sources import files
 
-    if not json_has_member(spark, path, "target"):
+    has_member = files.json_lines_have_member if entry_lines else files.json_has_member
+    read = files.read_json_lines_map if entry_lines else files.read_json_map
+    if not has_member(spark, path, "target"):
         raise ValueError(f"a JSON document under {path} has no member 'target'")
-    replace_table(read_json_map(spark, path, "transaction_id", "is_fraud", root="target"), target)
+    replace_table(read(spark, path, "transaction_id", "is_fraud", root="target"), target)
     return read_table(spark, target)
 
 

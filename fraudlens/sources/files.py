@@ -8,12 +8,13 @@ then values are cast to the declared types, so a token never fails a cast.
 JSON: a document holding one object that maps keys to values, either at the
 top level or under a named member.  Each file is parsed by one task (a JSON
 value cannot be split); a folder of shards is parsed in parallel, and the
-entries are spread over the cluster right after parsing.
+entries are spread over the cluster right after parsing.  A large document with
+one entry a line, in one file or several parts, is read line by line instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,3 +93,36 @@ def json_has_member(spark: SparkSession, path: str, root: str) -> bool:
     schema = T.StructType([T.StructField(root, T.MapType(T.StringType(), T.StringType()))])
     docs = spark.read.text(path, wholetext=True).select(F.from_json("value", schema).alias("d"))
     return docs.where(F.col(f"d.`{root}`").isNull()).isEmpty()
+
+
+def read_json_lines_map(spark: SparkSession, path: str, key: str, value: str, root: str) -> DataFrame:
+    """As ``read_json_map``, for one document with a line for each entry.
+
+    The first line opens the member ``root`` (``{"root": {``), the last one closes it, and
+    commas stand at either end of a line.  The files under ``path`` are the document's
+    parts in the order of their names; they are split and parsed by many tasks.
+    """
+    lines = _document_lines(spark, path)
+    entry = F.from_json(F.concat(F.lit("{"), F.regexp_replace("value", r"^\s*,|,\s*$", ""), F.lit("}")),
+                        T.MapType(T.StringType(), T.StringType()))
+    checked = F.when(F.size(entry) > 0, entry).otherwise(
+        F.raise_error(F.concat(F.lit("not an entry of a JSON object: "), F.col("value"))))
+    entries = (lines.where(~_opens(root) & ~F.col("value").rlike(r"^[\s}]*$"))
+               .select("_place", F.explode(checked).alias(key, value)))
+    return entries.groupBy(key).agg(F.max_by(value, "_place").alias(value))
+
+
+def json_lines_have_member(spark: SparkSession, path: str, root: str) -> bool:
+    """Whether a document with one entry a line opens the member ``root``."""
+    return not _document_lines(spark, path).where(_opens(root)).isEmpty()
+
+
+def _document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their place: ids rise within a block of a file, and blocks have an order."""
+    return spark.read.text(path).select("value", F.struct(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line")).alias("_place"))
+
+
+def _opens(root: str) -> Column:
+    return F.regexp_replace("value", r"\s", "") == F.lit(f'{{"{root}":{{')

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from fraudlens.sources.files import read_csv, read_json_map
+from fraudlens.sources.files import json_lines_have_member, read_csv, read_json_lines_map, read_json_map
 from fraudlens.sources.tables import append_table, read_table, replace_table
 
 
@@ -34,6 +34,15 @@ def test_json_missing_member_fails(spark, scratch_dir):
         read_json_map(spark, f"{scratch_dir}/j", "k", "v", root="target").collect()
 
 
+def test_json_document_in_parts_is_read_by_lines(spark, scratch_dir):
+    write(f"{scratch_dir}/j/part-0", '{"target": {\n"1": "No",\n"2": " y\\n}",\n')
+    write(f"{scratch_dir}/j/part-1", '"3": "No"\n,"1": "Yes"\n}}\n')
+    rows = read_json_lines_map(spark, f"{scratch_dir}/j", "k", "v", "target").collect()
+    assert sorted((r.k, r.v) for r in rows) == [("1", "Yes"), ("2", " y\n}"), ("3", "No")]
+    assert json_lines_have_member(spark, f"{scratch_dir}/j", "target")
+    assert not json_lines_have_member(spark, f"{scratch_dir}/j", "other")
+
+
 def test_json_flat_keeps_code_text(spark, scratch_dir):
     write(f"{scratch_dir}/j/doc.json", '{"0742": "Vet ", "5411": "GROCERY"}')
     rows = read_json_map(spark, f"{scratch_dir}/j", "mcc", "description").collect()
