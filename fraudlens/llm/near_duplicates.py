@@ -34,7 +34,7 @@ from fraudlens.llm.words import shingle_set
 SKETCH = 40
 FANOUT = 8
 BLOCK_ROWS = 4096  # larger blocks are dealt out as pairs of parts
-PAIRS_AT_ONCE = 1 << 22  # words of bitmaps compared in one step
+PAIRS_AT_ONCE = 1 << 19  # words of bitmaps compared in one step
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFrame:
