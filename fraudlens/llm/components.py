@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = least.select("node", F.least("node", "least").alias("least"))
         wide = (both.where("other > node").join(least, "node")
                 .select(F.col("least").alias("low"), F.col("other").alias("high"))
-                .where("low < high").distinct())
-        wide = stored(wide, "components")
+                .where("low < high"))
+        wide = stored(wide, "components")  # one row an edge at most; copies go below
         least = wide.groupBy("high").agg(F.min("low").alias("least"))
         narrow = wide.join(least, "high").select(
             "least", F.explode(F.array("low", "high")).alias("high"))
