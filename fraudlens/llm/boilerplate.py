@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.frames import stored
 
-RATIO = 0.1
-MIN_PAGES = 10
+RATIO = 0.005
+MIN_PAGES = 3
+# Lines on so many pages are no text that a few near copies of a page have in common.
+WIDE_RATIO = 0.1
+WIDE_PAGES = 10
+OWN_PART = 7
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO,
@@ -20,8 +24,10 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO
     compared without the spaces around them; blank lines stay. Pages of a host with equal
     texts count as one page, so copies of a page don't make its lines boilerplate, and a
     page on which nothing else stands keeps its text: such pages are for near-duplicate
-    removal. A line counts from ``min_pages`` pages on, as shares of a few pages say little.
-    A null text stays null; rows without a host form a site of their own.
+    removal. So are near copies: a page that would keep less than a seventh of its text
+    loses only lines on over a tenth of the host's pages, and on ten at least. A line counts
+    from ``min_pages`` pages on. A null text stays null; rows without a host form a site of
+    their own.
     """
     line = F.split("text", "\n")
     pages = docs.where("text is not null").select(
@@ -32,15 +38,28 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO
     totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
     counts = (pages.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
+    wide = (F.col("n") > WIDE_RATIO * F.col("pages")) & (F.col("n") >= WIDE_PAGES)
     # A host has at most (lines of a page on average) / ratio such lines.
     # Stored, its size is known, and the texts are only shuffled if it is large.
     common = stored(counts.join(totals, counts["host"].eqNullSafe(totals["host"]))
               .where(F.col("n") > ratio * F.col("pages"))
-              .groupBy(counts["host"].alias("_host")).agg(F.collect_set("line").alias("_common")), "boilerplate")
+              .groupBy(counts["host"].alias("_host")).agg(
+                  F.collect_set("line").alias("_common"), F.collect_set(F.when(wide, F.col("line"))).alias("_wide")),
+              "boilerplate")
+
+    def without(lines: Column | str, dropped: str) -> Column:
+        return F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(dropped, F.xxhash64(F.trim(x))))
+
+    def size(lines: str) -> Column:
+        return F.char_length(F.array_join(lines, ""))
+
     marked = docs.join(common, docs[host].eqNullSafe(common["_host"]), "left")
-    kept = F.filter(line, lambda x: (F.trim(x) == "") | ~F.array_contains("_common", F.xxhash64(F.trim(x))))
-    changed = F.col("_common").isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
+    marked = marked.withColumn("_rest", F.when(F.col("_common").isNotNull(), without(line, "_wide")))
+    marked = marked.withColumn("_own", without("_rest", "_common"))
+    marked = marked.withColumn("_kept", F.when(OWN_PART * size("_own") >= size("_rest"), F.col("_own"))
+                               .otherwise(F.col("_rest")))
+    changed = F.exists("_kept", lambda x: F.trim(x) != "")
     return marked.withColumns({
-        "text": F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")),
-        "n_dropped_lines": F.when(changed, F.size(line) - F.size(kept)).otherwise(0),
-    }).drop("_host", "_common")
+        "text": F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col("text")),
+        "n_dropped_lines": F.when(changed, F.size(line) - F.size("_kept")).otherwise(0),
+    }).drop("_host", "_common", "_wide", "_rest", "_own", "_kept")

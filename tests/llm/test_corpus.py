@@ -207,6 +207,21 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert out == {i: f"own text {i}\n" if i < 100 else "a copied page" for i in out}
 
 
+def test_boilerplate_on_few_pages_of_a_site_goes(spark):
+    every = {"on a tenth": 10, "on a thirtieth": 30, "on a hundredth": 100}
+    rows = [(i, "\n".join([f"own text {i}", *(line for line, n in every.items() if i % n == 0)])) for i in range(1000)]
+    out = drop_boilerplate(table(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in out} == {i: f"own text {i}" for i in range(1000)}
+    small = drop_boilerplate(table(spark, [(i, f"Menu\nown text {i}") for i in range(5)])).collect()
+    assert {r.text for r in small} == {f"own text {i}" for i in range(5)}
+
+
+def test_near_copies_keep_their_lines(spark):
+    shared = "\n".join(f"line {i} of a page in several versions" for i in range(20))
+    rows = [(i, f"{shared}\nversion {i}") for i in range(5)] + [(10 + i, f"another page {i}") for i in range(95)]
+    assert {r.doc_id: r.text for r in drop_boilerplate(table(spark, rows)).collect()} == dict(rows)
+
+
 def test_shards_are_even_and_few_rows_move_with_slack(spark):
     rows = ring_shards(spark.range(3001).selectExpr("id doc_id", "'é' text"), 16).collect()
     slots = defaultdict(list)
