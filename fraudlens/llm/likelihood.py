@@ -2,13 +2,16 @@
 
 A small network sees two words on either side of a gap and predicts the word in it: first
 its class, then the word within the class. It is trained in NumPy on the partitions of the
-corpus side by side and averaged. A document's score is the sum of the log-probabilities
-of all its words.
+corpus side by side and averaged. It has one entry for each frequent word and one for all
+others; which of the others a word is has the probability of its share among them, by a
+table of the counts of all words. A document's score is the sum of the log-probabilities of
+all its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +47,8 @@ class Network:
         self.classes[-1] = np.logaddexp.reduce(by_class, axis=1)
         self.outputs[:, -1] = by_class
 
-    def ids(self, text: str | None) -> np.ndarray:
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of the words of a text; 0 for words that aren't known."""
-        hashes = word_hashes(space_words(text))
         if not len(self.sorted):
             return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
@@ -101,6 +103,14 @@ class Network:
             self.inputs[i][ids[starts]] -= np.float32(RATE / 64) * np.add.reduceat(back[order], starts)
 
 
+class Model(NamedTuple):
+    """The network, and ``others(word, n)``: the counts of the words that it has no entry for."""
+
+    network: Network
+    others: DataFrame
+    n_others: int
+
+
 def _log_softmax(values: np.ndarray) -> np.ndarray:
     values -= values.max(axis=1, keepdims=True)
     return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
@@ -114,7 +124,7 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([joined[places + step] for step in AROUND], axis=1), joined[places]
 
 
-def train_network(docs: DataFrame) -> Network:
+def train_network(docs: DataFrame) -> Model:
     """Train on ``docs(text)``: word counts and one pass of training over all texts."""
     counts = map_columns(docs.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "likelihood")
@@ -125,6 +135,8 @@ def train_network(docs: DataFrame) -> Network:
     words[1:len(known) + 1] = np.array([r["word"] for r in known], np.int64).view(np.uint64)
     seen[1:len(known) + 1] = [r["n"] for r in known]
     seen[0] = total - seen.sum()
+    least = known[-1] if known else {"n": 0, "word": 0}
+    others = counts.where((F.col("n") < least["n"]) | (F.col("n") == least["n"]) & (F.col("word") > least["word"]))
     network = Network(words[:len(known) + 1], seen[:len(known) + 1])
     schema = "chunk int, n long, weights array<float>"
     arrow = arrow_schema(schema)
@@ -133,7 +145,8 @@ def train_network(docs: DataFrame) -> Network:
         learned = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                around, targets = windows([network.ids(t) for t in batch.column(0)[start:start + 200].to_pylist()])
+                around, targets = windows([network.ids(word_hashes(space_words(t)))
+                                           for t in batch.column(0)[start:start + 200].to_pylist()])
                 around, targets = around[start % STRIDE::STRIDE], targets[start % STRIDE::STRIDE]
                 for at in range(0, len(targets), BATCH):
                     network.predict(around[at:at + BATCH], targets[at:at + BATCH], learn=True)
@@ -148,31 +161,44 @@ def train_network(docs: DataFrame) -> Network:
     parts = map_groups(trained, ["chunk"], _mean, schema).orderBy("chunk").collect()
     if parts:
         network.load(np.concatenate([np.array(r["weights"], np.float32) for r in parts]))
-    return network
+    return Model(network, others, int(seen[0]))
 
 
-def score_documents(docs: DataFrame, network: Network) -> DataFrame:
+def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """Score every row of ``docs(doc_id, text)``.
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (the sum over all words) and
     ``mean_log_likelihood`` (null without words, as for a null text). Repeated rows are
-    scored each. Other columns are not read.
+    scored each. A word that training did not see counts as seen once. Other columns are not
+    read.
     """
+    network, log_others = model.network, float(np.log(max(1, model.n_others)))
+
     def score(columns: dict) -> dict:
-        sizes, sums = [], []
+        sizes, sums, others = [], [], []
         for start in range(0, len(columns["text"]), 100):
-            texts = [network.ids(t) for t in columns["text"][start:start + 100]]
+            hashes = [word_hashes(space_words(t)) for t in columns["text"][start:start + 100]]
+            texts = [network.ids(h) for h in hashes]
             around, words = windows(texts)
             logs = [network.predict(around[i:i + BATCH], words[i:i + BATCH]) for i in range(0, len(words), BATCH)]
             ends = np.cumsum([len(t) for t in texts])
             total = np.r_[0.0, np.cumsum(np.concatenate([*logs, np.empty(0)]), dtype=float)]
             sizes += [len(t) for t in texts]
-            sums += (total[ends] - total[np.r_[0, ends[:-1]]]).tolist()
-        means = [s / n if n else None for s, n in zip(sums, sizes, strict=True)]
-        return {"doc_id": columns["doc_id"], "n_words": sizes, "log_likelihood": sums, "mean_log_likelihood": means}
-
-    return map_columns(docs.select("doc_id", "text"), score,
-                       "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+            rare = [h[t == 0].view(np.int64) for h, t in zip(hashes, texts, strict=True)]
+            sums += (total[ends] - total[np.r_[0, ends[:-1]]] - log_others * np.array([len(r) for r in rare])).tolist()
+            others += rare
+        return {"doc_id": columns["doc_id"], "n_words": sizes, "log_likelihood": sums, "others": others}
+
+    rows = map_columns(docs.select("doc_id", "text"), score,
+                       "doc_id long, n_words long, log_likelihood double, others array<long>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "likelihood")
+    # The logarithm of a single count is 0 and adds nothing.
+    shares = (rows.select("row", F.explode("others").alias("word")).join(model.others.where("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("share")))
+    total = F.col("log_likelihood") + F.coalesce("share", F.lit(0.0))
+    return rows.drop("others").join(shares, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def _word_counts(columns: dict) -> dict:

@@ -262,6 +262,16 @@ def test_natural_texts_score_above_shuffled_ones(spark):
     assert all(scores[i] > scores[i + 20] for i in range(20))
 
 
+def test_rare_words_score_below_frequent_ones(spark):
+    # Invented words: 5,000 frequent ones, more than the network has entries for, and rarer ones.
+    rows = [(i, " ".join(f"w{(i * 50 + j) % 5000}" for j in range(500))) for i in range(200)]
+    rows += [(1000, " ".join(f"twice{j}" for j in range(300)))] * 2 + [(2000, " ".join(f"once{j}" for j in range(300)))]
+    docs = table(spark, rows)
+    found = {r.doc_id: r.mean_log_likelihood for r in likelihood.score_documents(docs, likelihood.train_network(docs)).collect()}
+    assert min(found[i] for i in range(200)) > found[1000] > found[2000]
+    assert found[1000] - found[2000] > 0.5
+
+
 def test_pipeline_keeps_columns_and_copes_with_odd_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = jobs.documents(spark, folder)
