@@ -26,7 +26,6 @@ WORDS = CLASSES * 64  # known words, and one entry for all others
 SIZE = 16
 AROUND = (-2, -1, 1, 2)
 BATCH = 4096
-STRIDE = 4  # training predicts every fourth word of each text, scoring every one
 RATE = 0.5
 CHUNK = 8192
 
@@ -125,7 +124,7 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_network(docs: DataFrame) -> Model:
-    """Train on ``docs(text)``: word counts and one pass of training over all texts."""
+    """Train on ``docs(text)``: word counts and one pass of training over all words of all texts."""
     counts = map_columns(docs.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "likelihood")
     known = counts.orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()
@@ -147,7 +146,6 @@ def train_network(docs: DataFrame) -> Model:
             for start in range(0, batch.num_rows, 200):
                 around, targets = windows([network.ids(word_hashes(space_words(t)))
                                            for t in batch.column(0)[start:start + 200].to_pylist()])
-                around, targets = around[start % STRIDE::STRIDE], targets[start % STRIDE::STRIDE]
                 for at in range(0, len(targets), BATCH):
                     network.predict(around[at:at + BATCH], targets[at:at + BATCH], learn=True)
                 learned += len(targets)

@@ -272,6 +272,17 @@ def test_rare_words_score_below_frequent_ones(spark):
     assert found[1000] - found[2000] > 0.5
 
 
+def test_words_at_all_places_are_learned(spark):
+    rng = random.Random(0)
+    pairs = [("red", "apple"), ("old", "train"), ("cold", "river")]
+    texts = [" ".join("the {} {} and".format(*rng.choice(pairs)) for _ in range(50)) for _ in range(2000)]
+    model = likelihood.train_network(table(spark, list(enumerate(texts))).coalesce(1))
+    wrong = texts[0].replace("apple", "_").replace("train", "apple").replace("river", "train").replace("_", "river")
+    right, swapped = (r.mean_log_likelihood for r in likelihood.score_documents(
+        table(spark, [(0, texts[0]), (1, wrong)]).coalesce(1), model).orderBy("doc_id").collect())
+    assert right > swapped + 0.2
+
+
 def test_pipeline_keeps_columns_and_copes_with_odd_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = jobs.documents(spark, folder)
