@@ -293,3 +293,22 @@ def test_pipeline_keeps_columns_and_copes_with_odd_tables(spark, data_dir):
         docs = stored(out, "test")
     assert docs.count() == docs.select("doc_id").distinct().count()
     assert corpus_pipeline.pack_sequences(spark, docs, folder).count() >= docs.count()
+
+
+def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = jobs.documents(spark, folder)
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").orderBy(F.desc(F.length("text"))).first().text
+    texts = [r.text for r in docs.where("lang = 'en' and n_chars between 500 and 3000").orderBy("doc_id").limit(2).collect()]
+
+    def kept(stage, rows):
+        extra = spark.createDataFrame([(i, t, None, "a", None) for i, t in rows], docs.schema)
+        out = stage(spark, stored(docs.where("lang is not null and doc_id > 9").union(extra), "test"), folder)
+        return sorted((r.doc_id or 0, r.text) for r in out.where("source = 'a'").collect())
+
+    clean = [(-1, texts[0]), (-1, texts[1])]
+    assert kept(corpus_pipeline.keep_known_languages, [*clean, (-1, "12 34"), (None, "12 34")]) == sorted(clean)
+    assert kept(corpus_pipeline.drop_benchmark_passages, [(-1, "a clean text"), (-1, item), (None, item)]) == [(-1, "a clean text")]
+    own = [" ".join(words_of(50, seed)) for seed in range(3)]
+    rows = [(-1, own[0]), (-1, own[1]), (-1, own[1]), (None, own[1]), (None, own[2]), (None, own[2])]
+    assert kept(corpus_pipeline.keep_one_of_each_group, rows) == sorted([(-1, own[0]), (-1, own[1]), (0, own[2])])
