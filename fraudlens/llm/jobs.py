@@ -18,6 +18,7 @@ from fraudlens.llm.packing import pack_lengths
 from fraudlens.llm.personal_data import KINDS, find_personal_data
 from fraudlens.llm.sharding import ring_shards
 from fraudlens.llm.token_store import read_checksums, write_tokens
+from fraudlens.llm.toxicity import learn_toxicity, score_toxicity
 from fraudlens.session import load_table, new_work_dir
 
 
@@ -25,6 +26,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "documents")
 
 
+def held_out() -> Column:
+    """A fifth of all documents, by their ids, whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: which copies to keep once."""
     return near_duplicates(documents(spark, folder))
@@ -54,10 +60,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = documents(spark, folder)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    filters = learn_languages(docs.where(~held_out))
+    filters = learn_languages(docs.where(~held_out()))
     found = identify_language(docs, filters)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +104,12 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document follows from a language model of the whole corpus."""
     docs = documents(spark, folder)
     return score_documents(docs, train_network(docs))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labelled ones."""
+    docs = documents(spark, folder)
+    labels = load_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    learned = docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
+    return score_toxicity(docs, learn_toxicity(learned)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
