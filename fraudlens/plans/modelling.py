@@ -207,11 +207,17 @@ def boosted_train(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{fitted_model(spark, folder, None)}/summary")
 
 
-def boosted_predict(spark: SparkSession, folder: str) -> DataFrame:
+def validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation transactions with their amount, label, probability and prediction."""
     _, trees, _ = _trees(spark, fitted_model(spark, folder, None))
     prep = prepare(spark, folder)
     rows = prep.features.where(F.col("split") == "validation")
-    return gbt.predict(trees, rows).select(KEY, "label", "probability", "prediction")
+    amount = F.col("features")[NUMERIC_FEATURES.index("amount")]
+    return gbt.predict(trees, rows).select(KEY, amount.alias("amount"), "label", "probability", "prediction")
+
+
+def boosted_predict(spark: SparkSession, folder: str) -> DataFrame:
+    return validation_scores(spark, folder).drop("amount")
 
 
 def model_calibration(spark: SparkSession, folder: str) -> DataFrame:
