@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.functions.money import MONEY_PATTERN, money_text
+from fraudlens.functions.money import MONEY_PATTERN, money_text, parse_money
 from fraudlens.plans.sql_text import money_sql
 from fraudlens.operators import cleaning
 from fraudlens.plans import inputs
 from fraudlens.plans.modelling import TRAIN_SAMPLE, _trees, fitted_model
+from fraudlens.sources import deliveries
+from fraudlens.sources.parts import read_parts
 from fraudlens.sources.tables import append_table, read_table, replace_table
 from fraudlens.streaming import transactions as streams
 from fraudlens.session import load_table, new_work_dir, shared_root
@@ -119,9 +121,11 @@ def _stream_source(folder: str) -> str:
 def _stream_root(spark: SparkSession, job: str, folder: str) -> str:
     """Where a streaming job keeps the results and the progress for an input folder.
 
-    It is the same in every run, so a job that was stopped goes on where it was.
+    It is the same as in the last run while the files that were read then are unchanged, so a job that was
+    stopped goes on where it was. When one of them is gone or changed, the job starts anew.
     """
-    return f"{shared_root(spark)}/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:20]}"
+    root = f"{shared_root(spark)}/{job}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:20]}"
+    return streams.run_folder(spark, _stream_source(folder), root)
 
 
 def resume_transaction_load(spark: SparkSession, folder: str,
@@ -221,6 +225,16 @@ FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1
 """
 
 
+def load_delivery(spark: SparkSession, delivery: str, target: str) -> DataFrame:
+    """Load a folder of transaction files so that a repeated delivery changes nothing.
+
+    Only new and changed files are loaded; a changed file replaces the rows that it brought
+    before. Amounts become numbers, malformed ones null. Returns the whole target table.
+    """
+    deliveries.load_delivery(spark, delivery, target, lambda rows: rows.withColumn("amount", parse_money("amount")))
+    return read_parts(spark, target)
+
+
 def load_csv(spark: SparkSession, path: str, target: str, replace: bool = False) -> DataFrame:
     """Load headed CSV files into a named table or folder, with money columns as numbers.
 

@@ -16,9 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from fraudlens.operators import cleaning, metrics, model as gbt, oversampling, profiling
+from fraudlens.operators import cleaning, explain, metrics, model as gbt, oversampling, profiling
 from fraudlens.operators.audits import ranked
 from fraudlens.operators.features import (CATEGORICAL_COLUMNS, NUMERIC_FEATURES, Vocabulary,
                                           assemble, fit_vocabulary, one_hot_sparse,
@@ -26,7 +25,7 @@ from fraudlens.operators.features import (CATEGORICAL_COLUMNS, NUMERIC_FEATURES,
 from fraudlens.operators.sampling import sample_n, stratified_split
 from fraudlens.plans import inputs
 from fraudlens.plans.views import FILL_ZERO_SQL, IDENTIFIER_COLUMNS, NUMERIC_COLUMNS
-from fraudlens.session import input_signature, shared_root
+from fraudlens.session import input_signature, path_exists, shared_root
 
 log = logging.getLogger("fraudlens")
 
@@ -76,24 +75,22 @@ def model_dir(spark: SparkSession, folder: str, sample: int | None) -> str:
     return f"{shared_root(spark)}/models/{hashlib.sha1(tag.encode()).hexdigest()[:20]}"
 
 
-def _saved(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(f"{path}/summary").first()
-        return True
-    except AnalysisException:
-        return False
-
-
 def fitted_model(spark: SparkSession, folder: str, sample: int | None) -> str:
-    """Path of the saved model for the inputs; fits and saves it when absent."""
+    """Path of the saved model for the inputs; fits and saves it when absent.
+
+    The encoded rows with their split and the balanced training rows are saved beside it, so that no report
+    on the model builds them again.
+    """
     path = model_dir(spark, folder, sample)
-    if _saved(spark, path):
+    if path_exists(spark, f"{path}/summary/part-*"):
         return path
     prep = prepare(spark, folder, sample)
-    n_rows, n_cols = prep.table.count(), len(NUMERIC_FEATURES) + sum(
-        len(lv) for _, lv in prep.vocab.levels) + 1
-    train_rows = prep.features.where(F.col("split") == "train").drop("split")
-    balanced = oversampling.smote(train_rows, KEY, "label", k=5, seed=SEED).checkpoint()
+    n_cols = len(NUMERIC_FEATURES) + sum(len(lv) for _, lv in prep.vocab.levels) + 1
+    prep.features.write.mode("overwrite").parquet(f"{path}/rows")
+    train_rows = model_rows(spark, path, "train")
+    oversampling.smote(train_rows, KEY, "label", k=5, seed=SEED).write.mode("overwrite").parquet(f"{path}/training")
+    balanced = spark.read.parquet(f"{path}/training")
+    n_rows = spark.read.parquet(f"{path}/rows").count()
     before = {r["label"]: r["count"] for r in train_rows.groupBy("label").count().collect()}
     after = {r["label"]: r["count"] for r in balanced.groupBy("label").count().collect()}
     lines = [f"dataset shape after encoding: ({n_rows}, {n_cols})",
@@ -114,6 +111,11 @@ def fitted_model(spark: SparkSession, folder: str, sample: int | None) -> str:
     return path
 
 
+def model_rows(spark: SparkSession, path: str, split: str) -> DataFrame:
+    """The encoded rows of one split that a saved model was made with: key, label and features."""
+    return spark.read.parquet(f"{path}/rows").where(F.col("split") == split).drop("split")
+
+
 def _trees(spark: SparkSession, path: str):
     pipeline, vocab, numeric = gbt.load(spark, path)
     return pipeline, pipeline.stages[-1], vocab
@@ -209,11 +211,10 @@ def boosted_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The validation transactions with their amount, label, probability and prediction."""
-    _, trees, _ = _trees(spark, fitted_model(spark, folder, None))
-    prep = prepare(spark, folder)
-    rows = prep.features.where(F.col("split") == "validation")
+    path = fitted_model(spark, folder, None)
+    _, trees, _ = _trees(spark, path)
     amount = F.col("features")[NUMERIC_FEATURES.index("amount")]
-    return gbt.predict(trees, rows).select(KEY, amount.alias("amount"), "label", "probability", "prediction")
+    return gbt.predict(trees, model_rows(spark, path, "validation")).select(KEY, amount.alias("amount"), "label", "probability", "prediction")
 
 
 def boosted_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,15 +231,38 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return gbt.feature_importance(spark, trees, vocab.feature_names())
 
 
+def split_gain_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The average gain of the splits that use each feature."""
+    path = fitted_model(spark, folder, None)
+    _, _, vocab = _trees(spark, path)
+    return explain.split_gains(explain.tree_nodes(spark, path), vocab.feature_names())
+
+
+def tree_count_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-loss on training and validation rows after each tree, to choose how many to train."""
+    path = fitted_model(spark, folder, None)
+    _, trees, _ = _trees(spark, path)
+    return explain.loss_by_trees(trees, spark.read.parquet(f"{path}/training"), model_rows(spark, path, "validation"))
+
+
+def alert_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each attribute of every alerted transaction raised or lowered its score."""
+    path = fitted_model(spark, folder, TRAIN_SAMPLE)
+    pipeline, trees, vocab = _trees(spark, path)
+    view = inputs.view(spark, folder)
+    alerts = explain.with_vectors(pipeline, view, KEY).where("prediction = 1")
+    return explain.contributions(alerts, explain.tree_nodes(spark, path), trees.treeWeights, vocab, KEY)
+
+
 def top_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     best = ranked(feature_importance(spark, folder), [F.desc("importance"), F.asc("position")], 10)
     return best.orderBy(F.desc("rank")).select("position", "feature", "importance")
 
 
 def _report(spark: SparkSession, folder: str, split: str, sample: int | None) -> DataFrame:
-    _, trees, _ = _trees(spark, fitted_model(spark, folder, sample))
-    rows = prepare(spark, folder, sample).features.where(F.col("split") == split)
-    return metrics.classification_report(gbt.predict(trees, rows), "label", "prediction")
+    path = fitted_model(spark, folder, sample)
+    _, trees, _ = _trees(spark, path)
+    return metrics.classification_report(gbt.predict(trees, model_rows(spark, path, split)), "label", "prediction")
 
 
 def train_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,8 +297,7 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     sampled = sample_n(view, ANALYSIS_SAMPLE, KEY, SEED, "sample").checkpoint()
     path = fitted_model(spark, folder, ANALYSIS_SAMPLE)
     _, trees, vocab = _trees(spark, path)
-    prep = prepare(spark, folder, ANALYSIS_SAMPLE)
-    scored = gbt.predict(trees, prep.features.where(F.col("split") == "validation"))
+    scored = gbt.predict(trees, model_rows(spark, path, "validation"))
     corr = (profiling.correlation(sampled, NUMERIC_COLUMNS).where(F.col("col_b") == "is_fraud")
             .select(F.lit("correlation_with_fraud").alias("section"), F.col("col_a").alias("item"),
                     F.col("r").alias("value")))

@@ -77,12 +77,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def input_signature(spark: SparkSession, folder: str, names: list[str]) -> str:
-    """A short fingerprint of input files: their paths, lengths and modification times.
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder lies at a path, or any at a pattern, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
-    Spark lists the files, on any file system, without reading their content.
-    """
-    files = spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{name}.parquet" for name in names])
-    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
-    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(mark)).first()
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(path, length, modified)`` of all files at the paths, without reading their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def input_signature(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """A short fingerprint of input files: their paths, lengths and modification times."""
+    files = list_files(spark, *[f"{folder.rstrip('/')}/{name}.parquet" for name in names])
+    count, marks = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modified"))).first()
     return f"{count}-{(marks or 0) & (2**64 - 1):016x}"

@@ -19,6 +19,28 @@ from pyspark.sql import types as T
 
 from fraudlens.functions.money import parse_money
 from fraudlens.operators.warehouse import enrich
+from fraudlens.session import list_files
+from fraudlens.sources.parts import Part, commit_parts, current_parts, new_folder
+
+
+def run_folder(spark: SparkSession, source: str, root: str) -> str:
+    """The folder for the progress and results of a job over the files that ``source`` names.
+
+    A stream reads each file once. As long as files are only added, the folder stays the same;
+    once a file that a run knew is gone or has changed, its rows are no longer current, and a
+    new folder is begun. The files known are kept as a table in the folder.
+    """
+    now = list_files(spark, source)
+    last = current_parts(spark, root).get("run")
+    if last:
+        known = spark.read.schema(now.schema).parquet(f"{last.folder}/inputs")
+        if known.join(now, now.columns, "left_anti").isEmpty():
+            now.join(known, now.columns, "left_anti").coalesce(1).write.mode("append").parquet(f"{last.folder}/inputs")
+            return last.folder
+    folder = new_folder(root)
+    now.write.parquet(f"{folder}/inputs")
+    commit_parts(spark, root, [Part("run", folder, "", now.schema.json())])
+    return folder
 
 
 def arriving(spark: SparkSession, source: str, schema: T.StructType,
