@@ -19,6 +19,7 @@ from fraudlens.operators import cleaning
 from fraudlens.plans import inputs
 from fraudlens.plans.modelling import TRAIN_SAMPLE, _trees, fitted_model
 from fraudlens.sources import deliveries
+from fraudlens.sources.files import TIMESTAMP_FORMAT, read_csv
 from fraudlens.sources.parts import read_parts
 from fraudlens.sources.tables import append_table, read_table, replace_table
 from fraudlens.streaming import transactions as streams
@@ -225,6 +226,22 @@ FROM (SELECT DISTINCT * FROM card_txns) GROUP BY 1
 """
 
 
+def load_csv_table(spark: SparkSession, path: str, table: str, money: list[str], schema: T.StructType | None = None,
+                   timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
+    """Append headed CSV files to a named table, created when absent, and return the table.
+
+    The columns ``money`` become numbers, malformed ones null; others get the types of ``schema`` or
+    stay text. Reports the number of rows loaded.
+    """
+    if schema is not None:
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in money else f for f in schema])
+    rows = read_csv(spark, path, schema, multi_line=True, timestamp_format=timestamp_format)
+    written = Observation()
+    append_table(cleaning.clean_money(rows, money, strict=False).observe(written, F.count(F.lit(1)).alias("rows")), table)
+    print(f"rows loaded: {written.get['rows']}")
+    return read_table(spark, table)
+
+
 def load_delivery(spark: SparkSession, delivery: str, target: str) -> DataFrame:
     """Load a folder of transaction files so that a repeated delivery changes nothing.
 
@@ -240,8 +257,6 @@ def load_csv(spark: SparkSession, path: str, target: str, replace: bool = False)
 
     Rows are appended unless ``replace`` is set; a malformed amount becomes null.
     """
-    from fraudlens.sources.files import read_csv
-
     rows, _ = cleaning.auto_clean_money(read_csv(spark, path, multi_line=True), strict=False)
     (replace_table if replace else append_table)(rows, target)
     return read_table(spark, target)
