@@ -44,11 +44,13 @@ def sample_n(df: DataFrame, n: int | None, key: str, seed: int = 42,
     (one aggregation pass, ``buckets`` counts to the driver) finds the bucket
     where the running count reaches n; while that bucket holds more than
     ``max_ranked`` rows the search zooms into it with another pass.
-    Rows below that bucket are all chosen by a plain filter and stay where they
-    are; only rows of the bucket itself are ordered.  ``n=None`` keeps every row.
+    Only rows of that bucket are ordered, to find the last one chosen; all rows up to it
+    are then kept by one filter and stay where they are.  ``n=None`` keeps every row.
     """
     if n is None:
         return df
+    if n < 1:
+        return df.limit(0)
     tagged = df.withColumn("_u", uniform_hash(key, seed, purpose))
     lo, hi, below, total = 0.0, 1.0, 0, None
     while True:
@@ -70,9 +72,15 @@ def sample_n(df: DataFrame, n: int | None, key: str, seed: int = 42,
         if inside <= max_ranked or width <= 1e-15:
             bucket = F.floor((F.col("_u") - F.lit(lo)) / F.lit(width))
             zoomed = (F.col("_u") >= F.lit(lo)) & (F.col("_u") < F.lit(hi))
+            at_cut = tagged.where(zoomed & (bucket == F.lit(cut)))
+            order = F.struct("_u", key)
+            # The last row chosen, and the next one: where both are alike, only a limit can part them.
+            last = at_cut.select(order.alias("at")).orderBy("at").offset(n - running - 1).limit(2).collect()
+            if len(last) < 2 or last[0] != last[1]:
+                end = F.struct(F.lit(last[0]["at"]["_u"]).alias("_u"), F.lit(last[0]["at"][key]).cast(df.schema[key].dataType).alias(key))
+                return tagged.where(order <= end).drop("_u")
             below_cut = tagged.where((F.col("_u") < F.lit(lo)) | (zoomed & (bucket < F.lit(cut))))
-            at_cut = tagged.where(zoomed & (bucket == F.lit(cut))).orderBy("_u", key).limit(n - running)
-            return below_cut.unionByName(at_cut).drop("_u")
+            return below_cut.unionByName(at_cut.orderBy("_u", key).limit(n - running)).drop("_u")
         below, lo, hi = running, lo + cut * width, lo + (cut + 1) * width
 
 

@@ -66,3 +66,9 @@ def test_bucket_count_grows_with_rows():
     assert bucket_count(256_000_000, 1_000_000) == 256
     assert bucket_count(256_000_001, 1_000_000) == 512
     assert bucket_count(10**12, 1_000_000) == 1 << 20
+
+
+def test_sample_size_is_exact_with_equal_keys(spark):
+    df = spark.createDataFrame([(i // 50,) for i in range(1000)] + [(None,)] * 100, "k long")
+    for n in (0, 1, 75, 120, 1099):
+        assert sample_n(df, n, "k", buckets=4).count() == n
