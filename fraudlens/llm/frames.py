@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -34,6 +35,45 @@ def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str) ->
     return df.mapInArrow(apply, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def add_columns(df: DataFrame, column: str, function: Callable[[list], dict], added: str) -> DataFrame:
+    """All columns of ``df``, and those that a function makes of the values of one column."""
+    new = arrow_schema(added)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema([*batch.schema, *new])
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                made = function(part[column].to_pylist()).values()
+                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(v, f.type) for v, f in zip(made, new, strict=True))], schema=schema)
+
+    return df.mapInArrow(apply, T.StructType([*df.schema, *T.StructType.fromDDL(added)]))
+
+
+def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """The rows of ``df``, stored with a number each, and the name of the column that holds it."""
+    name = free_name(df, "row_number")
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), purpose), name
+
+
+def without_rows(rows: DataFrame, name: str, dropped: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``numbered`` whose numbers are not in ``dropped(doc_id)``, without the numbers.
+
+    The numbers are stored first. Their size is then known, and only a long list makes Spark
+    shuffle the rows.
+    """
+    numbers = stored(dropped.select(F.col("doc_id").alias(name)), purpose)
+    return rows.join(numbers, name, "left_anti").drop(name)
+
+
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], dict | None],
                schema: str) -> DataFrame:
     """Apply a function to every group of rows with equal keys.

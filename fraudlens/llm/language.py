@@ -1,8 +1,8 @@
 """Languages of texts by n-gram filters that answer for all languages at once.
 
 The frequent n-grams of every language go into a Bloom filter. The filters lie bit by bit
-side by side: one 64-bit word for each position, with one bit for each language. An
-n-gram's words, combined by AND, are the set of languages that have it. A text's n-grams
+side by side: each position has one bit for each language, in as many 64-bit words as that takes.
+The words of an n-gram's positions, combined by AND, are the set of languages that have it. A text's n-grams
 are counted by language, less those expected to pass by chance, and the largest count decides.
 """
 
@@ -28,42 +28,53 @@ UNKNOWN = "und"
 
 
 class LanguageFilters:
-    """Names of the languages, one word of bits a position, chance of a false hit a language."""
+    """Names of the languages, words of bits a position, chance of a false hit a language."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
-        if len(grams) > 64:
-            raise ValueError("at most 64 languages")
         self.names = sorted(grams)
-        self.bits = np.zeros(1 << POSITION_BITS, np.uint64)
+        self.bits = np.zeros((1 + len(grams) // 64, 1 << POSITION_BITS), np.uint64)
         for i, name in enumerate(self.names):
             for place in _positions(grams[name]):
-                np.bitwise_or.at(self.bits, place, np.uint64(1 << i))
-        self.chance = np.array([(self.bits >> np.uint64(i) & np.uint64(1)).mean() ** HASHES
-                                for i in range(len(self.names))])
+                np.bitwise_or.at(self.bits[i // 64], place, np.uint64(1 << i % 64))
+        self.chance = np.array([self._has(self.bits, i).mean() ** HASHES for i in range(len(self.names))])
+
+    @staticmethod
+    def _has(words: np.ndarray, language: int) -> np.ndarray:
+        return words[language // 64] >> np.uint64(language % 64) & np.uint64(1)
 
     def count(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number of n-grams of every text, and those of each language without chance hits."""
         parts = [_letters(text) for text in texts]
         sizes = np.array([len(p) for p in parts])
-        grams = _grams(b"".join(parts) + b" " * GRAM)[:sizes.sum()]
-        languages = np.full(len(grams), np.uint64(2**64 - 1))
-        for place in _positions(grams):
-            languages &= self.bits[place]
+        places = _positions(_grams(b"".join(parts) + b" " * GRAM)[:sizes.sum()])
+        languages = [np.bitwise_and.reduce([words[place] for place in places]) for words in self.bits]
         starts = np.cumsum(sizes) - sizes
-        hits = np.stack([np.add.reduceat((languages >> np.uint64(i) & np.uint64(1)).astype(np.uint8), starts, dtype=np.int64)
+        hits = np.stack([np.add.reduceat(self._has(languages, i).astype(np.uint8), starts, dtype=np.int64)
                          for i in range(len(self.names))], axis=1)
         return sizes, np.clip((hits - self.chance * sizes[:, None]) / (1 - self.chance), 0, None)
 
+    def judge(self, texts: list[str | None]) -> dict:
+        """``lang_pred`` and ``score`` of every text."""
+        if not self.names:
+            return {"lang_pred": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)}
+        sizes, hits = self.count(texts)
+        best = hits.argmax(axis=1)
+        scores = hits[np.arange(len(best)), best] / sizes
+        known = [has_letter(text) for text in texts]
+        return {"lang_pred": [self.names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
+                "score": np.where(known, np.clip(scores, 0, 1), 0.0)}
+
 
 def learn_languages(labelled: DataFrame, texts: int = TEXTS_A_LANGUAGE) -> LanguageFilters:
     """Learn from ``labelled(text, lang)``, from about ``texts`` texts of each language.
 
-    The texts are chosen by their hash. Rows without text or language are left out.
+    The texts are chosen by their hash. Rows without text or language are left out; when none is left, the
+    filters know no language.
     """
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled texts")
+        return LanguageFilters({})
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for name, count in counts.items():
@@ -83,17 +94,11 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Language of every row of ``docs(doc_id, text)``.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the share of the text's n-grams that the
-    language has. A null text or one without a letter is ``und`` with score 0. Of equal
-    counts the first name in the alphabet wins. Other columns are not read.
+    language has. A null text or one without a letter is ``und`` with score 0, and so is every
+    text if the filters know no language. Of equal counts the first name in the alphabet wins. Other columns are not read.
     """
     def predict(columns: dict) -> dict:
-        sizes, hits = filters.count(columns["text"])
-        best = hits.argmax(axis=1)
-        scores = hits[np.arange(len(best)), best] / sizes
-        known = [has_letter(text) for text in columns["text"]]
-        return {"doc_id": columns["doc_id"],
-                "lang_pred": [filters.names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-                "score": np.where(known, np.clip(scores, 0, 1), 0.0)}
+        return {"doc_id": columns["doc_id"]} | filters.judge(columns["text"])
 
     return map_columns(docs.select("doc_id", "text"), predict, "doc_id long, lang_pred string, score double")
 

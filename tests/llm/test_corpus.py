@@ -37,6 +37,7 @@ OPERATORS = {
     "boilerplate": drop_boilerplate,
     "sharding": ring_shards,
     "personal_data": find_personal_data,
+    "language": lambda d: identify_language(d, learn_languages(d)),
 }
 
 
@@ -295,6 +296,26 @@ def test_pipeline_keeps_columns_and_copes_with_odd_tables(spark, data_dir):
     assert corpus_pipeline.pack_sequences(spark, docs, folder).count() >= docs.count()
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "no label"), (None, None), (2, "no label")]])
+def test_pipeline_without_labels_and_with_clashing_names(spark, data_dir, rows):
+    docs = spark.createDataFrame([(i, t, None, "a", None, 5, "x") for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, row_number int, language string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, f"{data_dir}/sf0.001"), "test")
+        assert {(r.row_number, r.language) for r in docs.collect()} <= {(5, "x")}, name
+    assert sorted(r.text or "" for r in docs.collect()) == (["", "no label"] if rows else [])
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == docs.count()
+
+
+def test_more_than_64_languages(spark):
+    """Made-up languages, each with its own letters."""
+    letters = [chr(0x4E00 + 9 * i) + chr(0x4E03 + 9 * i) for i in range(70)]
+    rows = [(i, "".join(random.Random(k).choices(pair + " ", k=60)), f"l{i:02}") for i, pair in enumerate(letters) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_language(docs, learn_languages(docs)).collect()
+    assert {r.lang_pred for r in found if r.doc_id == 69} == {"l69"} and all(r.lang_pred == f"l{r.doc_id:02}" for r in found)
+
+
 def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = jobs.documents(spark, folder)
