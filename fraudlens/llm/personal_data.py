@@ -3,9 +3,12 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Words with a digit
 or ``@`` are the nodes of a conditional random field over these kinds and "none". Each
 node has weights by the shape of its word; neighbours in the text share a potential, and so
-do distant words with equal digits or equal letters. The weights are learned from what the
+do distant words that are alike: numbers with the same last digits, and words with the same
+letters or the same name before ``@``. All words alike are linked to the first of them, so that any two are two
+links apart, however long the text is. The weights are learned from what the
 patterns find in all texts. Loopy message passing then carries a label from one mention to
-the others of the same document, such as a number that is repeated without its prefix.
+the others of the same document, such as a number that is repeated without its prefix, until
+no belief changes any more.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from fraudlens.llm.frames import map_columns, stored
 KINDS = ("email", "ip", "card", "phone")
 SPAN = "struct<kind:int,start:int,end:int>"
 NODE = "struct<start:int,end:int,shape:int,label:int,before:int,same:int>"
-ROUNDS = 10
+LAST_DIGITS = 7  # of a number, whatever prefix it is given
+SETTLED = 1e-3  # change of a message that is none
 SURE = 0.9
 
 CANDIDATE = re.compile(r"[0-9@]")
@@ -82,27 +86,34 @@ def _luhn(digits: str) -> bool:
 
 
 def _nodes(columns: dict) -> dict:
-    """Base spans and nodes; a node knows its neighbour and the last word like it, or -1."""
+    """Base spans and nodes; a node knows its neighbour and the first word like it, or -1."""
     bases, nodes = [], []
     for text in columns["text"]:
         base = base_spans(text or "")
-        found, last, next_base = [], {}, 0
+        found, firsts, next_base = [], {}, 0
         for m in WORD.finditer(text or "") if CANDIDATE.search(text or "") else ():
             start, end = m.span()
             while next_base < len(base) and base[next_base][2] <= start:
                 next_base += 1
             label = next((k + 1 for k, a, b in base[next_base:next_base + len(KINDS)] if a < end and start < b), 0)
             digits = NOT_DIGIT.sub("", m[0])
-            key = digits if len(digits) >= 4 else m[0].strip(".,;:!?()\"'").lower()
             near = bool(found) and start - found[-1][1] == 1
-            found.append((start, end, _shape(m[0], digits), label, len(found) - 1 if near else -1, last.get(key, -1)))
-            last[key] = len(found) - 1
+            same = firsts.setdefault(_likeness(m[0], digits), len(found))
+            found.append((start, end, _shape(m[0], digits), label, len(found) - 1 if near else -1, same if same < len(found) else -1))
         bases.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in base])
         names = ("start", "end", "shape", "label", "before", "same")
         nodes.append([dict(zip(names, n, strict=True)) for n in found])
     return {"doc_id": columns["doc_id"], "base": bases, "nodes": nodes}
 
 
+def _likeness(word: str, digits: str) -> str:
+    """What words that may mean the same have in common."""
+    name, at, rest = word.strip(".,;:!?()<>\"'").lower().partition("@")
+    if at:
+        return f"@{name or rest}"
+    return digits[-LAST_DIGITS:] if len(digits) >= 4 else name
+
+
 def _shape(word: str, digits: str) -> int:
     """Features of a word, three bits for each count and one for each mark."""
     count = sum(len(digits) > limit for limit in (0, 1, 3, 6, 9, 13, 19))
@@ -135,12 +146,23 @@ class Field:
         source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
         potential = np.concatenate([potential, potential.transpose(0, 2, 1)])
         back = np.r_[np.arange(len(edges)) + len(edges), np.arange(len(edges))]
-        messages, total = np.zeros((len(source), own.shape[1])), own
-        for _ in range(ROUNDS if len(edges) else 0):
-            sent = (total[source] - messages[back])[:, :, None] + potential
-            messages = np.logaddexp.reduce(sent, axis=1)
-            messages -= np.logaddexp.reduce(messages, axis=1)[:, None]
-            total = own + np.stack([np.bincount(target, m, len(own)) for m in messages.T], axis=1)
+        messages, total = np.zeros((len(source), own.shape[1])), own.copy()
+        by_source = np.argsort(source, kind="stable")
+        starts = np.searchsorted(source[by_source], np.arange(len(own) + 1))
+        active, rounds = np.arange(len(source)), 0  # messages whose senders have heard something new
+        while len(active):
+            sent = (total[source[active]] - messages[back[active]])[:, :, None] + potential[active]
+            new = np.logaddexp.reduce(sent, axis=1)
+            new -= np.logaddexp.reduce(new, axis=1)[:, None]
+            # Messages that would go round in a loop forever come to rest.
+            rounds += 1
+            change = (new - messages[active]) * 0.99 ** max(0, rounds - len(own))
+            messages[active] += change
+            np.add.at(total, target[active], change)
+            heard = np.unique(target[active[np.abs(change).max(axis=1) > SETTLED]])
+            counts = starts[heard + 1] - starts[heard]
+            ends = np.cumsum(counts)
+            active = by_source[np.repeat(starts[heard] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
         return np.exp(total - np.logaddexp.reduce(total, axis=1)[:, None])
 
 

@@ -1,13 +1,14 @@
-"""Toxicity scores, repaired conversations and hard negatives, against brute force or held-out rows."""
+"""Toxicity, conversations, hard negatives and message passing, against brute force or held-out rows."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.llm import conversations, toxicity
+from fraudlens.llm import conversations, personal_data, toxicity
 from fraudlens.llm.hard_negatives import hard_negatives
 
 # ---- toxicity: the texts and insults are made up for the test ---------------
@@ -176,3 +177,45 @@ def test_hard_negatives_of_odd_tables(spark):
     assert mined(spark, []) == []
     assert mined(spark, [(0, 1, [1.0])]) == []
     assert mined(spark, [(0, 1, [1.0, 2.0]), (1, 1, [1.0]), (2, 2, [1.0])]) == [(0, 1, 1, 2, 65536, 65536)]
+
+
+# ---- random field of personal data -------------------------------------------
+
+def made_field(seed, strength=1.0):
+    draw, size = np.random.default_rng(seed), len(personal_data.KINDS) + 1
+    features = personal_data._features(np.zeros(1, np.int64)).shape[1]
+    return personal_data.Field(draw.normal(size=(features, size)), strength * draw.normal(size=(size, size)), strength * draw.normal(size=(size, size)))
+
+
+def test_beliefs_equal_brute_force_on_trees():
+    """All labellings of five words, weighted by the field, give the same chances."""
+    shapes, labels = np.array([5, 80, 700, 5, 3000]), np.array([0, 2, 0, 0, 0])
+    near, same = np.array([[0, 1], [1, 2]]), np.array([[1, 3], [3, 4]])
+    for seed in range(5):
+        field = made_field(seed)
+        own = personal_data._features(shapes) @ field.weights
+        want = np.zeros_like(own)
+        for choice in itertools.product(range(own.shape[1]), repeat=5):
+            if choice[1] == 2:
+                weight = sum(own[i, c] for i, c in enumerate(choice) if i != 1)
+                weight += sum(field.near[choice[a], choice[b]] for a, b in near) + sum(field.same[choice[a], choice[b]] for a, b in same)
+                want[range(5), choice] += np.exp(weight)
+        want /= want.sum(axis=1, keepdims=True)
+        assert field.beliefs(shapes, labels, near, same) == pytest.approx(want, abs=0.01)
+
+
+def test_labels_reach_any_distance():
+    field = made_field(0, strength=0)
+    field.weights[:] = 0
+    field.near[:] = 12 * np.eye(len(field.near))
+    count = 200
+    labels = np.r_[3, np.zeros(count - 1, int)]
+    near = np.stack([np.arange(count - 1), np.arange(1, count)], axis=1)
+    beliefs = field.beliefs(np.zeros(count, np.int64), labels, near, np.empty((0, 2), int))
+    assert (beliefs[:, 3] > 0.9).all()
+
+
+def test_words_alike_are_linked_to_the_first():
+    text = "+49 170 1234567, then 01701234567; jo.doe@a.example or @jo.doe, 1234567"
+    nodes = personal_data._nodes({"doc_id": [1], "text": [text]})["nodes"][0]
+    assert [n["same"] for n in nodes] == [-1, -1, -1, 2, -1, 4, 2]
