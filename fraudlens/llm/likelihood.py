@@ -28,6 +28,7 @@ AROUND = (-2, -1, 1, 2)
 BATCH = 4096
 RATE = 0.5
 CHUNK = 8192
+WORDS_A_TRAINER = 4_000_000  # with fewer, a copy of the network learns little more than frequencies
 
 
 class Network:
@@ -124,7 +125,11 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_network(docs: DataFrame) -> Model:
-    """Train on ``docs(text)``: word counts and one pass of training over all words of all texts."""
+    """Train on ``docs(text)``: word counts and one pass of training over all words of all texts.
+
+    Copies of the network are trained side by side, each on about ``WORDS_A_TRAINER`` words at
+    least, and averaged. Their number depends on the corpus, not on how its files are split.
+    """
     counts = map_columns(docs.select("text"), _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "likelihood")
     known = counts.orderBy(F.desc("n"), "word").limit(WORDS - 1).collect()
@@ -155,7 +160,7 @@ def train_network(docs: DataFrame) -> Model:
             yield pa.RecordBatch.from_pydict({"chunk": range(len(parts)), "n": [learned] * len(parts), "weights": parts},
                                              schema=arrow)
 
-    trained = docs.select("text").mapInArrow(train, schema)
+    trained = docs.select("text").coalesce(max(1, total // WORDS_A_TRAINER)).mapInArrow(train, schema)
     parts = map_groups(trained, ["chunk"], _mean, schema).orderBy("chunk").collect()
     if parts:
         network.load(np.concatenate([np.array(r["weights"], np.float32) for r in parts]))

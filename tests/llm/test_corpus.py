@@ -263,6 +263,33 @@ def test_natural_texts_score_above_shuffled_ones(spark):
     assert all(scores[i] > scores[i + 20] for i in range(20))
 
 
+def test_scores_equal_a_direct_computation(spark):
+    texts = ["red apple falls red apple", "old train stops", "red train"]
+    docs = table(spark, list(enumerate(texts)))
+    model = likelihood.train_network(docs)
+    network, beyond = model.network, likelihood.WORDS
+    for r in likelihood.score_documents(docs, model).collect():
+        ids = [beyond] * 2 + network.ids(likelihood.word_hashes(space_words(texts[r.doc_id]))).tolist() + [beyond] * 2
+        total = 0.0
+        for at in range(2, len(ids) - 2):
+            around = [network.inputs[i][ids[at + step]] for i, step in enumerate(likelihood.AROUND)]
+            hidden = np.r_[np.tanh(np.sum(around, axis=0)), 1.0]
+            group, place = divmod(ids[at], likelihood.WORDS // likelihood.CLASSES)
+            for scores, own in ((hidden @ network.classes, group), (hidden @ network.outputs[group], place)):
+                total += scores[own] - np.log(np.exp(scores).sum())
+        assert r.log_likelihood == pytest.approx(total, rel=1e-4) and r.n_words == len(ids) - 4
+
+
+def test_learning_does_not_depend_on_partitions(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+
+    def mean(model):
+        return likelihood.score_documents(docs, model).agg(F.sum("log_likelihood") / F.sum("n_words")).first()[0]
+
+    one, many = (mean(likelihood.train_network(docs.repartition(n))) for n in (1, 64))
+    assert one == pytest.approx(many, abs=0.03)
+
+
 def test_rare_words_score_below_frequent_ones(spark):
     # Invented words: 5,000 frequent ones, more than the network has entries for, and rarer ones.
     rows = [(i, " ".join(f"w{(i * 50 + j) % 5000}" for j in range(500))) for i in range(200)]
