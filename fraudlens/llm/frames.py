@@ -58,20 +58,26 @@ def add_columns(df: DataFrame, column: str, function: Callable[[list], dict], ad
     return df.mapInArrow(apply, T.StructType([*df.schema, *T.StructType.fromDDL(added)]))
 
 
-def numbered(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """The rows of ``df``, stored with a number each, and the name of the column that holds it."""
-    name = free_name(df, "row_number")
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), purpose), name
+def told_apart(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """The rows of ``docs``, and the name of a whole-number column that no two of them share.
+
+    That is ``doc_id`` where no id is missing or repeated. Otherwise the rows are stored with a number
+    each, in a column whose name was free.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs, "doc_id"
+    name = free_name(docs, "row_number")
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), purpose), name
 
 
 def without_rows(rows: DataFrame, name: str, dropped: DataFrame, purpose: str) -> DataFrame:
-    """The rows of ``numbered`` whose numbers are not in ``dropped(doc_id)``, without the numbers.
+    """The rows whose column ``name`` is not in ``dropped(doc_id)``.
 
-    The numbers are stored first. Their size is then known, and only a long list makes Spark
-    shuffle the rows.
+    The list of dropped rows is stored first. Its size is then known, and only a long one
+    makes Spark shuffle the rows.
     """
-    numbers = stored(dropped.select(F.col("doc_id").alias(name)), purpose)
-    return rows.join(numbers, name, "left_anti").drop(name)
+    return rows.join(stored(dropped.select(F.col("doc_id").alias(name)), purpose), name, "left_anti")
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], dict | None],
