@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,19 +43,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def add_columns(df: DataFrame, column: str, function: Callable[[list], dict], added: str) -> DataFrame:
-    """All columns of ``df``, and those that a function makes of the values of one column."""
-    new = arrow_schema(added)
+def column_function(function: Callable[[list], list], kind: str) -> Callable[..., Column]:
+    """A function of columns that applies ``function`` to every small batch of values of one.
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = pa.schema([*batch.schema, *new])
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(start, BATCH_ROWS)
-                made = function(part[column].to_pylist()).values()
-                yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(v, f.type) for v, f in zip(made, new, strict=True))], schema=schema)
+    Only that column is sent to Python and only the result comes back.
+    """
+    out = arrow_schema(f"x {kind}").field(0).type
+
+    def apply(values: pa.Array) -> pa.Array:
+        parts = [function(values.slice(at, BATCH_ROWS).to_pylist()) for at in range(0, len(values), BATCH_ROWS)]
+        return pa.array([x for part in parts for x in part], out)
 
-    return df.mapInArrow(apply, T.StructType([*df.schema, *T.StructType.fromDDL(added)]))
+    return F.arrow_udf(apply, kind)
 
 
 def told_apart(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
