@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 WORDS_A_TEXT, TEXTS_A_CALL = 100, 20
 MARKS = b".,;:!?%&*$#|"
 
