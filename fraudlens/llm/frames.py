@@ -19,6 +19,12 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(T.StructType.fromDDL(ddl))
 
 
+def _released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the memory of freed batches back at the end of a task; Python workers live on."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
     """Apply a function of columns (name to list) to every small batch of rows.
 
@@ -32,7 +38,7 @@ def map_columns(df: DataFrame, function: Callable[[dict], dict], schema: str) ->
                 columns = function(batch.slice(start, BATCH_ROWS).to_pydict())
                 yield pa.RecordBatch.from_pydict(columns, schema=out)
 
-    return df.mapInArrow(apply, schema)
+    return df.mapInArrow(lambda batches: _released(apply(batches)), schema)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -110,7 +116,7 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], di
         if columns is not None:
             yield pa.RecordBatch.from_pydict(columns, schema=out)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda batches: _released(apply(batches)), schema)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
