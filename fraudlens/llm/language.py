@@ -25,6 +25,7 @@ GRAMS_A_LANGUAGE = 20_000
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
 ASCII_LETTER = re.compile("[A-Za-z]")
 UNKNOWN = "und"
+TEXTS_AT_ONCE = 100  # each byte of them takes some 60 bytes of memory
 
 
 class LanguageFilters:
@@ -57,7 +58,8 @@ class LanguageFilters:
         """``lang_pred`` and ``score`` of every text."""
         if not self.names:
             return {"lang_pred": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)}
-        sizes, hits = self.count(texts)
+        parts = [self.count(texts[at:at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        sizes, hits = (np.concatenate(side) for side in zip(*parts, strict=True))
         best = hits.argmax(axis=1)
         scores = hits[np.arange(len(best)), best] / sizes
         known = [has_letter(text) for text in texts]
