@@ -223,6 +223,22 @@ def test_near_copies_keep_their_lines(spark):
     assert {r.doc_id: r.text for r in drop_boilerplate(table(spark, rows)).collect()} == dict(rows)
 
 
+def test_every_line_over_the_ratio_goes(spark):
+    """Also from a page on which little or nothing else stands, and of a block of lines on many pages."""
+    menu = "\n".join(f"entry {i} of the menu" for i in range(3))
+    rows = [(i, f"{menu}\n" + "\n".join(f"sentence {k} of text {i}" for k in range(6))) for i in range(200)]
+    out = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_boilerplate(
+        table(spark, [*rows, (500, menu), (501, f"{menu}\nx")])).collect()}
+    assert out == {i: (t.removeprefix(menu + "\n"), 3) for i, t in rows} | {500: ("", 3), 501: ("x", 3)}
+
+
+def test_short_sentences_and_thin_evidence_stay(spark):
+    """A word or two repeat by chance, and a line on four of 400 pages may do so too."""
+    rows = [(i, "\n".join([f"own text {i}", f"more of text {i}", *["With."] * (i % 40 == 0),
+                           *["a line that four pages share"] * (i % 100 == 0)])) for i in range(400)]
+    assert {r.doc_id: r.text for r in drop_boilerplate(table(spark, rows)).collect()} == dict(rows)
+
+
 def test_shards_are_even_and_few_rows_move_with_slack(spark):
     rows = ring_shards(spark.range(3001).selectExpr("id doc_id", "'é' text"), 16).collect()
     slots = defaultdict(list)
