@@ -2,9 +2,10 @@
 
 Pieces of documents are dealt to groups, and each group is packed by best-fit decreasing.
 Dual feasible functions give a lower bound for the number of sequences of any set of
-pieces. While the groups together need more than the bound of all pieces, every group
-hands on the pieces of its loosest sequences; they are pooled into fewer groups and packed
-anew, until the bound is met or a single group was left.
+pieces, and so certify each group. While the groups together need more than the bound of
+all pieces, they exchange pieces: a group above its own bound hands on those of its loosest
+sequences, a group that meets its bound only those of the loosest one. They are pooled into
+fewer groups and packed anew, until the bound is met or a single group was left.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def _with_places(pieces: DataFrame, length: int) -> DataFrame:
 def pack(items: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Pack ``items(uid, length)``; returns ``uid``, ``sequence_id`` (from 0 up) and ``offset``.
 
-    A group has about ``group_rows`` items and hands on a twentieth of them at most.
+    A group has about ``group_rows`` items and hands on about a twentieth of them at most.
     """
     sizes = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}
     counts = np.zeros(capacity + 1, np.int64)  # one entry for each length, however many items
@@ -136,7 +137,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _packed(group: pa.Table, capacity: int, level: int, handed_on: int) -> dict:
-    """Pack one group and mark its loosest sequences, with about ``handed_on`` pieces."""
+    """Pack one group and mark the sequences to pack anew.
+
+    These are its loosest ones, with about ``handed_on`` pieces, or only the loosest if the
+    group's own bound certifies that it needs so many sequences.
+    """
     uid, lengths = group.column("uid").to_numpy(), group.column("length").to_numpy()
     order = np.lexsort((uid, lengths))
     uid, lengths = uid[order], lengths[order]
@@ -146,6 +151,7 @@ def _packed(group: pa.Table, capacity: int, level: int, handed_on: int) -> dict:
     members = np.bincount(place, minlength=bins)
     loosest = np.argsort(-room, kind="stable")
     loose = np.zeros(bins, bool)
-    loose[loosest[:np.searchsorted(np.cumsum(members[loosest]), handed_on) + 1]] = True
+    certified = bins == lower_bound(np.bincount(lengths, minlength=capacity + 1))
+    loose[loosest[:1 if certified else np.searchsorted(np.cumsum(members[loosest]), handed_on) + 1]] = True
     first = (level << 56) + (group.column("pool")[0].as_py() << 32)
     return {"uid": uid, "length": lengths, "sequence_id": first + place, "offset": offset, "loose": loose[place]}

@@ -10,11 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fraudlens.llm import jobs, likelihood, packing, token_store
+from fraudlens.llm import jobs, likelihood, outliers, packing, token_store
 from fraudlens.llm.boilerplate import drop_boilerplate
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.contamination import benchmark_overlap
@@ -159,6 +160,58 @@ def test_packing_is_gapless_and_meets_its_bound(spark):
     assert packing.lower_bound(np.bincount([600] * 7, minlength=1001)) == 7
 
 
+def fewest_bins(sizes, capacity):
+    """By trying every bin for each item in turn."""
+    best = len(sizes)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(sizes):
+            best = len(rooms)
+            return
+        for i in {room: i for i, room in enumerate(rooms) if room >= sizes[at]}.values():
+            place(at + 1, [*rooms[:i], rooms[i] - sizes[at], *rooms[i + 1:]])
+        place(at + 1, [*rooms, capacity - sizes[at]])
+
+    place(0, [])
+    return best
+
+
+def test_bounds_and_packing_against_the_optimum():
+    rng, equal = random.Random(6), 0
+    for _ in range(300):
+        sizes = np.array([rng.randrange(1, 20) for _ in range(rng.randrange(1, 9))])
+        bound, optimum = packing.lower_bound(np.bincount(sizes, minlength=21)), fewest_bins(sizes.tolist(), 20)
+        used = int(packing.best_fit(sizes, 20)[0].max()) + 1
+        assert bound <= optimum <= used <= optimum + 1
+        equal += used == optimum
+    assert equal > 290
+
+
+@pytest.mark.parametrize("sizes, passed_on", [([10] * 40, 2), ([12, 8] * 20, 2), ([7] * 40, None)])
+def test_a_certified_group_keeps_its_sequences(sizes, passed_on):
+    group = pa.table({"uid": range(len(sizes)), "length": sizes, "pool": [0] * len(sizes)})
+    out = packing._packed(group, 20, 0, 15)
+    bins = len(set(out["sequence_id"].tolist()))
+    certified = bins == packing.lower_bound(np.bincount(sizes, minlength=21))
+    assert certified == (passed_on is not None)
+    assert int(out["loose"].sum()) == passed_on if certified else int(out["loose"].sum()) >= 15
+
+
+def test_pieces_equal_the_cut_token_ids(spark):
+    texts = dict([(1, "a short text"), (2, None), (3, " ".join(words_of(300, 1))), (4, "")])
+    encoder = word_encoder(vocabulary_file())
+    wanted = set()
+    for doc_id, text in texts.items():
+        ids = np.r_[np.frombuffer(encoder.encode([text or ""])[0], "<u4"), 0].astype("<u4")
+        wanted |= {(doc_id, at // 64, at, len(ids[at:at + 64]), zlib.crc32(ids[at:at + 64].tobytes()))
+                   for at in range(0, len(ids), 64)}
+    out = packing.pack_lengths(table(spark, list(texts.items())), 64).collect()
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in out} == wanted and len(out) == len(wanted)
+
+
 def test_token_store_round_trip(spark, scratch_dir):
     rng = np.random.default_rng(0)
     ids = np.r_[rng.integers(0, 70_000, 3000), rng.integers(0, 300, 3000)].astype("<u4")
@@ -202,6 +255,31 @@ def test_outliers_are_junk_and_clean_texts_stay(spark):
     assert all(kept[i] == (i < 1000) for i in kept)
 
 
+def test_estimates_have_the_least_determinant(spark):
+    """Against the same steps in NumPy, from many random starts; a third of the rows are far off."""
+    rng = np.random.default_rng(3)
+    rows = np.r_[rng.normal(0, 1, (500, 4)) @ rng.normal(0, 0.6, (4, 4)), rng.normal(6, 0.3, (140, 4))]
+    points = spark.createDataFrame([("g", *map(float, r)) for r in rows], ["group", *outliers.COLUMNS])
+    best = outliers._estimates(points).first().best
+    correction = outliers.NEARER / outliers._chance(outliers._quantile(outliers.NEARER), 6)
+    least = np.inf
+    for _ in range(50):
+        near = rows[rng.choice(len(rows), 5, replace=False)]
+        for _ in range(30):
+            matrix = np.cov(near.T, bias=True) * correction + np.diag(np.square(outliers.SPREAD))
+            gaps = rows - near.mean(axis=0)
+            near = rows[np.argsort(np.einsum("ij,jk,ik->i", gaps, np.linalg.inv(matrix), gaps))[:480]]
+        least = min(least, np.linalg.det(np.cov(near.T, bias=True) * correction + np.diag(np.square(outliers.SPREAD))))
+    assert np.linalg.det(np.reshape(best.covariance, (4, 4))) < 1.1 * least
+    assert np.abs(best.center).max() < 0.5
+
+
+def test_small_groups_lean_on_their_language():
+    own, pool = ({"center": [c] * 4, "covariance": np.eye(4).ravel().tolist()} for c in (1.0, 0.0))
+    found = outliers._mixed({"own": ["a", "b", "c"], "n": [1, 100, 9900], "own_best": [own] * 3, "pool_best": [pool] * 3})
+    assert [round(float(c[0]), 2) for c in found["center"]] == [0.01, 0.5, 0.99]
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     rows = [(i, f"Menu\nown text {i}\n\n Menu ") for i in range(40)] + [(100 + i, "a copied page") for i in range(40)]
     out = {r.doc_id: r.text for r in drop_boilerplate(table(spark, rows)).collect()}
