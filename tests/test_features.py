@@ -29,3 +29,18 @@ def test_single_level_and_unseen_level(spark):
     new = spark.createDataFrame([(3, "zzz", 0)], "transaction_id long, x string, is_fraud int")
     assert assemble(new, wide, numeric=[]).first().features == [0.0]
     assert one_hot_sparse(new, wide).count() == 0
+
+
+def test_vector_marks_the_level_of_each_column(spark):
+    vocab = Vocabulary(("x", "y", "z"), (("x", ("a", "b", "c")), ("y", ()), ("z", ("d",))))
+    rows = spark.createDataFrame([(1, 5, "a", "n", "d", 0), (2, 6, "c", "n", None, 1), (3, None, "C", "n", "e", 0), (4, 8, "b", "n", "d", 0)],
+                                 "transaction_id long, amount int, x string, y string, z string, is_fraud int")
+    found = {r.transaction_id: r.features for r in assemble(rows, vocab, numeric=["amount"]).collect()}
+    assert found == {1: [5, 1, 0, 0, 1], 2: [6, 0, 0, 1, 0], 3: [None, 0, 0, 0, 0], 4: [8, 0, 1, 0, 1]}
+
+
+def test_levels_cost_one_look_up_a_column(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", 0)], "transaction_id long, x string, is_fraud int")
+    wide = Vocabulary(("x",), (("x", tuple(f"level {i}" for i in range(20))),))
+    assemble(rows, wide, numeric=[]).explain()
+    assert capsys.readouterr().out.count("CASE WHEN") == 1
