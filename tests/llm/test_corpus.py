@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fraudlens.llm import jobs, likelihood, outliers, packing, token_store
+from fraudlens.llm import jobs, likelihood, outliers, packing, token_store, tokens
 from fraudlens.llm.boilerplate import drop_boilerplate
 from fraudlens.llm.components import connected_components
 from fraudlens.llm.contamination import benchmark_overlap
@@ -144,6 +144,17 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_keeps_recurring_words(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    encoder, learned = tokens.WordEncoder(vocabulary_file()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.extend(new), learn(new)))
+    for start in range(0, 600, 20):
+        encoder.encode(["often " + " ".join(f"word{i}" for i in range(start, start + 20))])
+        assert len(encoder.known) <= 50 + 21
+    assert learned.count(b"often") == 1
+
+
 def test_packing_is_gapless_and_meets_its_bound(spark):
     rng = random.Random(1)
     items = [(i, rng.randrange(1, 900)) for i in range(4000)]
