@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators.oversampling import (approximate_neighbours, exact_neighbours, neighbour_recall,
-                                              smote)
+                                              smote, whole_number_mask)
 
 
 def points(spark, n, dims=3, seed=1, whole=False):
@@ -103,3 +103,12 @@ def test_smote_balances_and_interpolates(spark):
 def test_smote_needs_six_minority_rows(spark):
     with pytest.raises(ValueError):
         smote(training_rows(spark, pos=5), "transaction_id", "label", k=5)
+
+
+def test_whole_number_features_are_found_in_all_rows(spark):
+    nan = float("nan")
+    plain = [([1.0, -0.0, 2.0, None, 0.0, 3.0],)] * 1500
+    rare = [([1.0, 2.0, 2.5, None, 0.0, 3.0],), ([0.0, 2.0, 2.0, 7.0, nan, 3.0],), ([0.0, 2.0, 2.0, None, 1.0, -0.5],)]
+    rows = spark.createDataFrame(plain + rare, "features array<double>")
+    assert whole_number_mask(rows, 6) == [True, True, False, True, False, False]
+    assert whole_number_mask(rows.limit(0), 2) == [True, True]
