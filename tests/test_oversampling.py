@@ -112,3 +112,20 @@ def test_whole_number_features_are_found_in_all_rows(spark):
     rows = spark.createDataFrame(plain + rare, "features array<double>")
     assert whole_number_mask(rows, 6) == [True, True, False, True, False, False]
     assert whole_number_mask(rows.limit(0), 2) == [True, True]
+
+
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_vectors_are_built_once_a_row_to_find_whole_numbers(spark, monkeypatch):
+    rows = spark.range(1500).select(F.array(*[F.sqrt(F.col("id") + n) if n % 2 else F.col("id") * 1.0 for n in range(10)]).alias("features"))
+    plans, agg = [], type(rows).agg
+
+    def noted(df, *columns):
+        plans.append(plan_text(agg(df, *columns)))
+        return agg(df, *columns)
+
+    monkeypatch.setattr(type(rows), "agg", noted)
+    assert whole_number_mask(rows, 10) == [n % 2 == 0 for n in range(10)]
+    assert plans and all(plan.count("sqrt(") == 5 for plan in plans)
